@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from lakewarden.functions import timestamp_literal
 from lakewarden.plans.runs import run_history
 from lakewarden.session import new_run_dir, read_table
+from lakewarden.sources.files import EMPTY_MARK
 from lakewarden.sources.sinks import write_table
 
 TEXT_FIELDS = ["name", "description", "owner", "layer", "format", "location"]
@@ -267,8 +268,6 @@ def catalog_lineage_gaps_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 EXPORT_FIELDS = ["dataset_id", "name", "owner", "layer", "format", "location"]
-# Marks an empty string in the CSV export so that it reads back apart from NULL.
-EMPTY_MARK = "\u0000empty\u0000"
 
 
 def export_catalog(spark: SparkSession, catalog: DataFrame, out_dir: str) -> dict[str, str]:
