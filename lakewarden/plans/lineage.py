@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.operators.graph import connected_components, strongly_connected, walk
+from lakewarden.operators.graph import connected_components, strongly_connected, walk, walk_both
 from lakewarden.session import new_run_dir, read_table
 from lakewarden.sources.sinks import write_table
 
@@ -119,12 +119,17 @@ def walk_from_assets(
 
 
 def impact(nodes: DataFrame, edges: DataFrame, asset_type: str = "stage", graph_name: str = DEFAULT_GRAPH) -> DataFrame:
-    """Everything upstream and downstream of each root, at unlimited depth, marked by direction."""
-    up = walk_from_assets(nodes, edges, asset_type, "upstream", -1, graph_name)
-    down = walk_from_assets(nodes, edges, asset_type, "downstream", -1, graph_name)
-    return up.select(F.lit("upstream").alias("direction"), "*").unionByName(
-        down.select(F.lit("downstream").alias("direction"), "*")
-    )
+    """Everything upstream and downstream of each root, at unlimited depth, marked by direction.
+
+    Both walks advance in the same rounds.
+    """
+    cur, e = _graph(nodes, edges, graph_name)
+    roots = cur.filter(F.col("asset_type") == asset_type).select(F.col("entity_id").alias("root_id"))
+    both = roots.select(F.inline(F.array(
+        F.struct(F.lit("upstream").alias("direction"), F.col("root_id")),
+        F.struct(F.lit("downstream").alias("direction"), F.col("root_id")),
+    )))
+    return walk_both(e, cur, both, -1)
 
 
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -28,6 +28,8 @@ CHANNEL_PATTERN = r"^(online|mobile|in-store|api)$"
 AMOUNT_LOW, AMOUNT_HIGH = 0.01, 100000.0
 SPEND_RULE = "amount <= quantity * 10000"
 CONTACT_RULE = "status IS NOT NULL OR channel IS NOT NULL"
+# Approximate distinct counts under this estimate are replaced by exact counts.
+APPROX_EXACT_BELOW = 1000
 PERIOD_SPLIT = datetime.fromisoformat("2026-02-15T00:00:00+00:00")
 
 
@@ -59,7 +61,7 @@ def profile_distinct_query(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_distinct_approx_query(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog distinct counts of every column of landed sales."""
-    return profile_distinct(read_table(spark, root, "raw_sales"), approx=True)
+    return profile_distinct(read_table(spark, root, "raw_sales"), approx=True, exact_below=APPROX_EXACT_BELOW)
 
 
 # --------------------------------------------------------------- checks
