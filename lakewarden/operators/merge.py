@@ -76,22 +76,26 @@ def merge_batch(
 ) -> None:
     """Upsert ``batch`` into the keyed log as merge ``merge_id``.
 
-    The batch is compared with the current rows of its keys as they stand
-    without this merge, so applying a merge again reproduces its partition
-    instead of comparing the batch with itself.
+    Only log rows of keys present in the batch are read (a null-safe
+    semi-join before any aggregation), so a merge costs in proportion to its
+    batch and the keys it touches. The batch is compared with those rows as
+    they stand without this merge, so applying a merge again reproduces its
+    partition instead of comparing the batch with itself.
     """
     cols = batch.columns
-    current = current_rows(spark, log_path, keys, prefer, tie_break, without_merge=merge_id)
-    if current is None:
+    log = _read(spark, log_path)
+    if log is None:
         winners = survivors(batch, keys, prefer, tie_break)
     else:
+        log = log.filter(F.col(MERGE_COLUMN) != F.lit(merge_id)).drop(MERGE_COLUMN)
         batch_keys = batch.select(*keys).distinct()
         cond = None
         for k in keys:
-            c = current[k].eqNullSafe(batch_keys[k])
+            c = log[k].eqNullSafe(batch_keys[k])
             cond = c if cond is None else cond & c
-        touched = current.join(batch_keys, cond, "left_semi").select(*cols)
-        best = survivors(touched.withColumn("_new", F.lit(0)).unionByName(batch.withColumn("_new", F.lit(1))), keys, prefer, [*tie_break, "_new"])
+        touched = log.join(batch_keys, cond, "left_semi").select(*cols)
+        both = touched.withColumn("_new", F.lit(0)).unionByName(batch.withColumn("_new", F.lit(1)))
+        best = survivors(both, keys, prefer, [*tie_break, "_new"])
         winners = best.filter(F.col("_new") == 1).drop("_new")
     replace_partitions(winners.select(*cols).withColumn(MERGE_COLUMN, F.lit(merge_id)), log_path, [MERGE_COLUMN])
     write_table(spark.createDataFrame([(merge_id, description)], APPLIED_SCHEMA), applied_path, mode="append")

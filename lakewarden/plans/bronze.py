@@ -98,7 +98,7 @@ def incremental_load(
 
 
 def bronze_incremental_load_job(spark: SparkSession, root: str) -> DataFrame:
-    """Load landed sales weekly by clock, with one run stopping before it commits, and return bronze.
+    """Load landed sales every four weeks by clock, with one run stopping before it commits, and return bronze.
 
     The stopped run's batch is completed by the next run, so every landed
     row ends up in bronze exactly as often as it was delivered.
@@ -111,9 +111,9 @@ def bronze_incremental_load_job(spark: SparkSession, root: str) -> DataFrame:
     n = 0
     while clock <= final:
         incremental_load(
-            spark, landing, bronze, manifest, clock, f"batch-{n:04d}", stop_before_commit=(n == 5)
+            spark, landing, bronze, manifest, clock, f"batch-{n:04d}", stop_before_commit=(n == 2)
         )
-        clock += timedelta(days=14)
+        clock += timedelta(days=28)
         n += 1
     incremental_load(spark, landing, bronze, manifest, final + timedelta(days=365), f"batch-{n:04d}")
     return spark.read.parquet(bronze).select(*SALES_COLUMNS, BATCH_COLUMN)

@@ -24,7 +24,7 @@ from lakewarden.functions import timestamp_literal
 from lakewarden.operators import checks as C
 from lakewarden.plans import refine
 from lakewarden.plans.catalog import CHANGE_SCHEMA
-from lakewarden.sources.files import ingest
+from lakewarden.sources.files import stamp_ingestion
 from lakewarden.sources.sinks import counted, observed_rows, replace_partitions, write_table
 
 DAY_COLUMN = "run_day"
@@ -140,9 +140,7 @@ def daily_run(
     batch_id = f"batch-{day}"
     for name in ("sales", "customers", "transactions"):
         def land(name=name) -> int:
-            report = ingest(sources[name], run.table("_staging", f"{name}_{day}"), name, run_time, batch_id)
-            staged = spark.read.parquet(report["target_path"])
-            return run.write_day(staged, "bronze", name)
+            return run.write_day(stamp_ingestion(sources[name], run_time, name, batch_id), "bronze", name)
         run.stage(f"{name}_bronze_ingest", f"raw_{name}", f"bronze_{name}", land)
 
     recipes = {
