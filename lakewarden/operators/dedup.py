@@ -1,10 +1,10 @@
 """Keep one surviving row per key, deterministically.
 
-The survivor is chosen by an aggregate (``min`` over a struct whose leading
-fields encode the preference order) rather than by a window. An aggregate is
-combined map-side, so a hot key, even the NULL key holding a third of all
-rows, shrinks to one row per map partition before the shuffle; a window
-would pull every row of that key into one task.
+The survivor is the first row of its key under a total preference order,
+written as ``row_number() == 1`` over a window. Spark plans this as a
+*partial* top-1 (``WindowGroupLimit``) inside every map task before the
+shuffle, then a final top-1 after it, so a hot key, even the NULL key
+holding a third of all rows, crosses the shuffle as one row per map task.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 
 @dataclass(frozen=True)
@@ -29,30 +30,19 @@ def latest(column: str) -> Order:
     return Order(column, descending=True)
 
 
-def _rank_parts(df: DataFrame, order: Sequence[Order]) -> list[Column]:
-    parts: list[Column] = []
-    types = {f.name: f.dataType for f in df.schema.fields}
-    for i, o in enumerate(order):
-        c = F.col(o.column)
-        parts.append(c.isNull().cast("int").alias(f"_n{i}"))
-        if not o.descending:
-            parts.append(c.alias(f"_v{i}"))
-            continue
-        dtype = types[o.column]
-        if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-            parts.append((-F.unix_micros(c.cast("timestamp"))).alias(f"_v{i}"))
-        elif isinstance(dtype, T.DateType):
-            parts.append((-F.unix_date(c)).alias(f"_v{i}"))
-        elif isinstance(dtype, T.NumericType):
-            parts.append((-c).alias(f"_v{i}"))
-        else:
-            raise TypeError(f"descending preference needs a number, date or timestamp: {o.column}")
-    return parts
-
-
-def rank_struct(df: DataFrame, order: Sequence[Order]) -> Column:
-    """A struct whose natural ascending order puts the preferred row first."""
-    return F.struct(*_rank_parts(df, order))
+def _sortable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.MapType):
+        return False
+    if isinstance(dtype, T.ArrayType):
+        return _sortable(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return all(_sortable(f.dataType) for f in dtype.fields)
+    return True
+
+
+def preference(order: Sequence[Order]) -> list[Column]:
+    """Sort expressions for a preference order, NULLs last in both directions."""
+    return [F.col(o.column).desc_nulls_last() if o.descending else F.col(o.column).asc_nulls_last() for o in order]
 
 
 def survivors(
@@ -64,15 +54,17 @@ def survivors(
     """One row per value of ``keys`` (NULL keys form one group).
 
     Rows are compared by ``prefer`` first, then by ``tie_break`` columns
-    ascending with NULLs last (default: every other column in table order).
-    Exact copies are interchangeable, so the result is deterministic.
+    ascending with NULLs last (default: every other sortable column in table
+    order). Rows equal on all of these are interchangeable, so the result is
+    deterministic.
     """
     keys = list(keys)
     named = {o.column for o in prefer} | set(keys)
+    types = {f.name: f.dataType for f in df.schema.fields}
     if tie_break is None:
-        tie_break = [c for c in df.columns if c not in named]
+        tie_break = [c for c in df.columns if c not in named and _sortable(types[c])]
     order = list(prefer) + [Order(c) for c in tie_break]
-    payload = [c for c in df.columns if c not in keys]
-    best = F.min(F.struct(rank_struct(df, order).alias("rank"), F.struct(*payload).alias("row")))
-    picked = df.groupBy(*keys).agg(best.alias("_best"))
-    return picked.select(*keys, *[F.col("_best.row")[c].alias(c) for c in payload]).select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(*preference(order))
+    return df.withColumn("_survivor_rank", F.row_number().over(w)).filter(F.col("_survivor_rank") == 1).drop(
+        "_survivor_rank"
+    )

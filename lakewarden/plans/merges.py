@@ -67,10 +67,10 @@ def silver_from_state(spark: SparkSession, state_dir: str, run_time: datetime =
 
 
 def silver_sales_merge_incremental_job(spark: SparkSession, root: str) -> DataFrame:
-    """Merge landed sales into silver two landing weeks at a time, re-applying one batch, and return silver."""
+    """Merge landed sales into silver four landing weeks at a time, re-applying one batch, and return silver."""
     raw = read_table(spark, root, "raw_sales")
     state = new_run_dir(spark, "silver_sales_merge")
-    batches = landing_batches(raw, 14)
+    batches = landing_batches(raw, 28)
     for label, batch in batches:
         if label not in applied_merges(spark, f"{state}/_applied"):
             merge_sales_batch(spark, state, batch, label)
@@ -102,7 +102,7 @@ def customers_merge_current_job(spark: SparkSession, root: str) -> DataFrame:
     """Apply landed customer batches newest first, one of them twice, and return the current table."""
     raw = read_table(spark, root, "raw_customers")
     state = new_run_dir(spark, "customers_current")
-    batches = landing_batches(raw, 14)
+    batches = landing_batches(raw, 28)
     for label, batch in reversed(batches):
         merge_customer_batch(spark, state, batch, label)
     label, batch = batches[0]
