@@ -49,7 +49,9 @@ def _close(a, b):
 
 def assert_same_rows(spark_df, sql: str, root: str, columns=None):
     cols, expected = duck_rows(sql, root)
-    columns = columns or cols
+    if columns is None:
+        assert sorted(spark_df.columns) == sorted(cols), f"columns {spark_df.columns} != {cols}"
+        columns = cols
     got = [tuple(_norm(r[c]) for c in columns) for r in spark_df.select(*columns).collect()]
     want = [tuple(_norm(v) for v in row) for row in expected]
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"

@@ -2,10 +2,12 @@
 
 import pytest
 
-from lakewarden.plans import alerts, catalog, metrics, quality, reference_sql, reference_sql_names, refine, runs
+from lakewarden.plans import bronze, catalog, lineage, merges, metrics, quality, reference_sql, reference_sql_names, refine, runs
 from tests.compare import assert_same_rows
 
 JOBS = {
+    "bronze_day_rerun": bronze.bronze_day_rerun_job,
+    "bronze_schema_merge": bronze.bronze_schema_merge_job,
     "silver_sales": refine.silver_sales_job,
     "silver_customers": refine.silver_customers_job,
     "silver_transactions": refine.silver_transactions_job,
@@ -30,6 +32,21 @@ JOBS = {
     "quality_trend": quality.quality_trend_job,
     "drift_volume": quality.drift_volume_query,
     "drift_nulls": quality.drift_nulls_query,
+    "catalog_current": catalog.catalog_current_job,
+    "catalog_as_of": catalog.catalog_as_of_query,
+    "catalog_lookup": catalog.catalog_lookup_query,
+    "catalog_filter": catalog.catalog_filter_query,
+    "catalog_search": catalog.catalog_search_query,
+    "catalog_search_tags": catalog.catalog_search_tags_query,
+    "catalog_stats": catalog.catalog_stats_query,
+    "catalog_lineage_gaps": catalog.catalog_lineage_gaps_query,
+    "catalog_export": catalog.catalog_export_job,
+    "lineage_nodes_current": lineage.lineage_nodes_current_query,
+    "lineage_edges_dangling": lineage.lineage_edges_dangling_query,
+    "lineage_graphs": lineage.lineage_graphs_query,
+    "lineage_from_runs": lineage.lineage_from_runs_job,
+    "silver_sales_merge_incremental": merges.silver_sales_merge_incremental_job,
+    "customers_merge_current": merges.customers_merge_current_job,
     "run_history": runs.run_history_job,
     "runs_failed": runs.runs_failed_query,
     "runs_recent": runs.runs_recent_query,
@@ -42,7 +59,6 @@ JOBS = {
     "metric_exposition": metrics.metric_exposition_job,
     "metric_hourly_rollup": metrics.metric_hourly_rollup_query,
 }
-_ = (alerts, catalog)
 
 
 def test_every_statement_has_a_job():
