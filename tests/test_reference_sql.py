@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakewarden.plans import bronze, catalog, lineage, merges, metrics, quality, reference_sql, reference_sql_names, refine, runs
+from lakewarden.plans import alerts, bronze, catalog, lineage, merges, metrics, quality, reference_sql, reference_sql_names, refine, runs
 from tests.compare import assert_same_rows
 
 JOBS = {
@@ -41,6 +41,8 @@ JOBS = {
     "catalog_stats": catalog.catalog_stats_query,
     "catalog_lineage_gaps": catalog.catalog_lineage_gaps_query,
     "catalog_export": catalog.catalog_export_job,
+    "catalog_refresh_from_runs": catalog.catalog_refresh_from_runs_job,
+    "alert_rows": alerts.alert_rows_job,
     "lineage_nodes_current": lineage.lineage_nodes_current_query,
     "lineage_edges_dangling": lineage.lineage_edges_dangling_query,
     "lineage_graphs": lineage.lineage_graphs_query,

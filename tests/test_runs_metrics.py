@@ -1,9 +1,11 @@
 """Run history pairing rules and metric series semantics on small logs built here."""
 
+import math
 from datetime import datetime, timedelta, timezone
 
 
 
+from lakewarden.operators.profile import profile_distinct
 from lakewarden.plans import metrics, runs
 
 EVENTS = (
@@ -105,3 +107,43 @@ def test_running_totals_across_seq_ranges(spark):
     got = [r.running_total for r in metrics.running_totals(df, width=7).orderBy("seq").collect()]
     assert got == [float(i) for i in range(1, 40)]
 
+
+
+def _nearest_rank_ok(values, p, got):
+    values = sorted(values)
+    n = len(values)
+    if n < 100:
+        return got == values[max(0, math.ceil(p * n) - 1)]
+    ranks = [i + 1 for i, v in enumerate(values) if v == got]
+    return any(abs(r - p * n) <= 0.01 * n for r in ranks)
+
+
+def test_approximate_quantiles_meet_their_rank_bounds(spark, sf01):
+    samples = spark.read.parquet(f"{sf01}/metric_samples.parquet")
+    hist = metrics.with_series(samples.filter("metric_type = 'histogram' AND NOT isnan(value)"))
+    values = {}
+    for r in hist.select("series_key", "value").collect():
+        values.setdefault(r.series_key, []).append(r.value)
+    for r in metrics.histogram_quantiles_approx(samples).collect():
+        vals = values[r.series_key]
+        assert r.num_observations == len(vals)
+        assert abs(r.sum_value - sum(vals)) <= 1e-9 * max(1.0, abs(sum(vals)))
+        for p, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert _nearest_rank_ok(vals, p, got), (r.series_key, p)
+    history = runs.run_history(spark.read.parquet(f"{sf01}/run_events.parquet"))
+    durations = {}
+    for r in history.filter("status <> 'running'").collect():
+        durations.setdefault(r.pipeline_name, []).append(r.duration_seconds)
+    for r in runs.duration_quantiles_approx(history).collect():
+        for p, got in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            assert _nearest_rank_ok(durations[r.pipeline_name], p, got), (r.pipeline_name, p)
+
+
+def test_approximate_distinct_counts_within_bounds(spark, sf01):
+    df = spark.read.parquet(f"{sf01}/raw_sales.parquet")
+    exact = {r.column_name: r.distinct_count for r in profile_distinct(df).collect()}
+    approx = {r.column_name: r for r in profile_distinct(df, approx=True, exact_below=1000).collect()}
+    for name, n in exact.items():
+        got = approx[name].distinct_count
+        assert approx[name].is_approx
+        assert abs(got - n) <= (1 if n < 100 else 0.06 * n), name
