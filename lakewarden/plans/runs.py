@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakewarden.functions import seconds_between, utc_midnight
+from lakewarden.operators.quantiles import exact_percentiles
 from lakewarden.session import new_run_dir, read_table
 from lakewarden.sources.sinks import write_table
 
@@ -125,22 +126,23 @@ def finished(history: DataFrame) -> DataFrame:
 
 
 def success_rates(history: DataFrame) -> DataFrame:
-    """Per pipeline: success and failure shares of finished runs, exact median and 95th percentile duration."""
+    """Per pipeline: success and failure shares of finished runs, exact median and 95th percentile duration.
+
+    The percentiles are exact (linear interpolation between ranks) but never
+    hold a pipeline's durations in one task; see
+    :func:`lakewarden.operators.quantiles.exact_percentiles`.
+    """
     done = finished(history)
     n = F.count(F.lit(1))
-    return (
-        done.groupBy("pipeline_name")
-        .agg(
-            n.alias("num_finished"),
-            (F.count_if(F.col("status") == "success") / n).alias("success_share"),
-            (F.count_if(F.col("status") == "failure") / n).alias("failure_share"),
-            F.percentile("duration_seconds", [0.5, 0.95]).alias("_p"),
-        )
-        .select(
-            "pipeline_name", "num_finished", "success_share", "failure_share",
-            F.col("_p")[0].alias("median_duration"), F.col("_p")[1].alias("p95_duration"),
-        )
+    shares = done.groupBy("pipeline_name").agg(
+        n.alias("num_finished"),
+        (F.count_if(F.col("status") == "success") / n).alias("success_share"),
+        (F.count_if(F.col("status") == "failure") / n).alias("failure_share"),
     )
+    pct = exact_percentiles(done, "pipeline_name", "duration_seconds", [0.5, 0.95], ["median_duration", "p95_duration"])
+    pct = pct.withColumnRenamed("pipeline_name", "_p")
+    joined = shares.join(pct, shares["pipeline_name"].eqNullSafe(pct["_p"]), "left")
+    return joined.select("pipeline_name", "num_finished", "success_share", "failure_share", "median_duration", "p95_duration")
 
 
 def duration_quantiles_approx(history: DataFrame, accuracy: int = 10000) -> DataFrame:
