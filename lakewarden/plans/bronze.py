@@ -18,7 +18,7 @@ from lakewarden.functions import timestamp_literal, utc_day
 from lakewarden.plans.refine import SALES_COLUMNS
 from lakewarden.session import new_run_dir, read_table
 from lakewarden.sources.files import SALES_SCHEMA, stamp_ingestion
-from lakewarden.sources.sinks import replace_partitions, type_conflicts, write_table
+from lakewarden.sources.sinks import counted, observed_rows, replace_partitions, type_conflicts, write_table
 
 MANIFEST_SCHEMA = "batch_id string, src_file string, state string"
 BATCH_COLUMN = "_ingestion_id"
@@ -84,12 +84,14 @@ def incremental_load(
     manifest = _read_manifest(spark, manifest_path)
     available = landing.filter(F.col("landed_at") <= timestamp_literal(clock))
     new_files = available.select("src_file").distinct().join(manifest.select("src_file"), "src_file", "left_anti")
-    pending = new_files.select(F.lit(batch_id).alias("batch_id"), "src_file", F.lit("pending").alias("state"))
+    pending, recorded = counted(
+        new_files.select(F.lit(batch_id).alias("batch_id"), "src_file", F.lit("pending").alias("state")), "pending"
+    )
     write_table(pending, manifest_path, mode="append")
-    manifest = _read_manifest(spark, manifest_path)
-    count = manifest.filter((F.col("batch_id") == batch_id) & (F.col("state") == "pending")).count()
+    count = observed_rows(recorded)
     if count == 0:
         return 0
+    manifest = _read_manifest(spark, manifest_path)
     _write_batch(available, manifest, batch_id, bronze_path, run_time, source_name)
     if stop_before_commit:
         return count
