@@ -246,3 +246,24 @@ def default_suite(df: DataFrame, key: str | None = None) -> list[Check]:
         NotNullAll(tuple(df.columns)),
         Unique((key or df.columns[0],)),
     ]
+
+
+def deviation_outliers(df: DataFrame, group: str, value: str, k: float = 3.0) -> DataFrame:
+    """Rows whose ``value`` lies more than ``k`` sample standard deviations from their group's mean.
+
+    The mean and standard deviation are taken over the group's non-NULL
+    values (NULL is a group of its own). Groups with fewer than two values or
+    a standard deviation of 0 flag nothing, and NULL values are never
+    flagged. Group statistics are one aggregation, joined back to the rows;
+    the statistics side has one row per group.
+    """
+    x = F.col(value).cast("double")
+    stats = df.groupBy(F.col(group).alias("_grp")).agg(
+        F.avg(x).alias("_mean"), F.stddev_samp(x).alias("_sd"), F.count(x).alias("_n")
+    )
+    usable = stats.filter((F.col("_n") >= 2) & (F.col("_sd") > 0))
+    joined = df.join(usable, df[group].eqNullSafe(usable["_grp"]))
+    z = (x - F.col("_mean")) / F.col("_sd")
+    return joined.filter(x.isNotNull() & (F.abs(x - F.col("_mean")) > F.lit(k) * F.col("_sd"))).select(
+        *df.columns, F.col("_mean").alias(f"{group}_mean"), F.col("_sd").alias(f"{group}_stddev"), z.alias("z")
+    )

@@ -30,6 +30,8 @@ SPEND_RULE = "amount <= quantity * 10000"
 CONTACT_RULE = "status IS NOT NULL OR channel IS NOT NULL"
 # Approximate distinct counts under this estimate are replaced by exact counts.
 APPROX_EXACT_BELOW = 1000
+# Standard deviations from the region mean beyond which a sale is flagged.
+ANOMALY_K = 3.0
 PERIOD_SPLIT = datetime.fromisoformat("2026-02-15T00:00:00+00:00")
 
 
@@ -112,6 +114,12 @@ def check_custom_query(spark: SparkSession, root: str) -> DataFrame:
     return C.run_checks(silver, "silver_sales", [C.Rule(SPEND_RULE)])
 
 
+def check_anomalies_query(spark: SparkSession, root: str) -> DataFrame:
+    """Silver sales whose amount is more than three standard deviations from their region's mean."""
+    silver = refine.silver_sales(read_table(spark, root, "raw_sales")).select("sales_id", "region", "amount")
+    return C.deviation_outliers(silver, "region", "amount", ANOMALY_K)
+
+
 def transaction_suite() -> list[C.Check]:
     return [
         C.NotNull("transaction_id"),

@@ -113,3 +113,13 @@ def test_null_rate_drift_uses_rounded_baseline_and_floor_of_one(spark):
     assert row.current_null_pct == 100.0
     assert abs(row.change_ratio - (100.0 - 33.33) / 33.33) < 1e-9
     assert row.drift_detected
+
+
+def test_deviation_outliers_edge_groups(spark):
+    rows = [(i, "a", 10.0) for i in range(20)] + [(100, "a", 1000.0)]
+    rows += [(200, None, 1.0)] + [(201 + i, None, 1.0) for i in range(20)] + [(300, None, 500.0)]
+    rows += [(400, "single", 5.0), (500, "flat", 2.0), (501, "flat", 2.0), (600, "a", None)]
+    df = spark.createDataFrame(rows, "id bigint, g string, v double")
+    got = {(r.id, r.g): round(r.z, 6) for r in C.deviation_outliers(df, "g", "v").collect()}
+    assert set(got) == {(100, "a"), (300, None)}
+    assert all(z > 3 for z in got.values())

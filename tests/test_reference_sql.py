@@ -28,6 +28,7 @@ JOBS = {
     "check_pattern": quality.check_pattern_query,
     "check_references": quality.check_references_query,
     "check_custom": quality.check_custom_query,
+    "check_anomalies": quality.check_anomalies_query,
     "quality_suite_one_pass": quality.quality_suite_one_pass_job,
     "quality_trend": quality.quality_trend_job,
     "drift_volume": quality.drift_volume_query,
