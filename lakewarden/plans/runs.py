@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakewarden.functions import seconds_between, utc_midnight
+from lakewarden.operators.ordered import last_before
 from lakewarden.operators.quantiles import exact_percentiles
 from lakewarden.session import new_run_dir, read_table
 from lakewarden.sources.sinks import write_table
@@ -162,13 +163,11 @@ def run_metrics(events: DataFrame) -> DataFrame:
     """Per pipeline: started and per-status counters, duration count and sum, last processed-records gauge.
 
     An end is matched with the latest start of its execution recorded before
-    it; the match is a running ``last`` over the few events of one
-    execution, so no task ever holds more than one execution's events.
+    it, found by :func:`lakewarden.operators.ordered.last_before`, which never
+    holds all events of one execution in one task.
     """
-    w = Window.partitionBy("execution_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     is_start = F.col("kind") == "start"
-    prev_start = F.last(F.when(is_start, F.struct("pipeline_name", "event_time")), ignorenulls=True).over(w)
-    ev = events.withColumn("_prev", prev_start)
+    ev = last_before(events, "execution_id", "seq", F.when(is_start, F.struct("pipeline_name", "event_time")), "_prev")
     starts = ev.filter(is_start).select(
         "pipeline_name", F.lit("pipeline_started_total").alias("metric_name"), F.lit(1.0).alias("value"), "seq"
     )

@@ -3,8 +3,9 @@
 import math
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
 
-
+from lakewarden.operators.ordered import last_before
 from lakewarden.operators.profile import profile_distinct
 from lakewarden.plans import metrics, runs
 
@@ -147,3 +148,13 @@ def test_approximate_distinct_counts_within_bounds(spark, sf01):
         got = approx[name].distinct_count
         assert approx[name].is_approx
         assert abs(got - n) <= (1 if n < 100 else 0.06 * n), name
+
+
+def test_last_before_across_ranges(spark):
+    rows = [("k", i, f"s{i}" if i % 9 == 0 else None) for i in range(1, 60)] + [("other", 5, "x"), ("other", 6, None)]
+    df = spark.createDataFrame(rows, "k string, seq bigint, v string")
+    got = {(r.k, r.seq): r.prev for r in last_before(df, "k", "seq", F.col("v"), "prev", width=7).collect()}
+    for i in range(1, 60):
+        earlier = [j for j in range(1, i) if j % 9 == 0]
+        assert got[("k", i)] == (f"s{earlier[-1]}" if earlier else None)
+    assert got[("other", 5)] is None and got[("other", 6)] == "x"
