@@ -35,3 +35,28 @@ def last_before(df: DataFrame, key: str, order: str, value: Column, name: str, w
         .withColumn(name, F.coalesce("_local", "_carried"))
         .drop("_range", "_value", "_local", "_carried")
     )
+
+
+def running_totals(
+    df: DataFrame,
+    key: str = "series_key",
+    order: str = "seq",
+    value: str = "value",
+    width: int = RANGE_WIDTH,
+) -> DataFrame:
+    """Add ``running_total``: the sum of ``value`` over rows of the same ``key`` up to this ``order``.
+
+    Totals are computed within (key, range), and each range adds the sum of
+    the ranges before it, a window over one row per range.
+    """
+    ranged = df.withColumn("_range", F.floor(F.col(order) / F.lit(width)))
+    range_sums = ranged.groupBy(key, "_range").agg(F.sum(value).alias("_range_sum"))
+    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = range_sums.select(key, "_range", F.coalesce(F.sum("_range_sum").over(before), F.lit(0.0)).alias("_offset"))
+    within = Window.partitionBy(key, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum(value).over(within))
+    return (
+        local.join(offsets, [key, "_range"])
+        .withColumn("running_total", F.col("_offset") + F.col("_local"))
+        .drop("_range", "_offset", "_local")
+    )

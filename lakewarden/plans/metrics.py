@@ -13,45 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakewarden.functions import series_key, utc_hour_start
+from lakewarden.operators.ordered import running_totals
 from lakewarden.session import new_run_dir, read_table
 
-# Width of the seq ranges in which running totals are computed; a series'
-# samples within one range are the most rows any single task sorts.
-RANGE_WIDTH = 1 << 20
-
-
 def with_series(samples: DataFrame) -> DataFrame:
     return samples.withColumn("series_key", series_key("name", "labels"))
 
 
-def running_totals(
-    df: DataFrame,
-    key: str = "series_key",
-    order: str = "seq",
-    value: str = "value",
-    width: int = RANGE_WIDTH,
-) -> DataFrame:
-    """Add ``running_total``: the sum of ``value`` over rows of the same ``key`` up to this ``order``.
-
-    A plain window would put a whole series into one task, and one hot
-    series can hold a third of all samples. Instead the order column is cut
-    into ranges of ``width``: totals are computed within (key, range) and
-    each range adds the sum of the ranges before it, which is a window over
-    one row per range.
-    """
-    ranged = df.withColumn("_range", F.floor(F.col(order) / F.lit(width)))
-    range_sums = ranged.groupBy(key, "_range").agg(F.sum(value).alias("_range_sum"))
-    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = range_sums.select(key, "_range", F.coalesce(F.sum("_range_sum").over(before), F.lit(0.0)).alias("_offset"))
-    within = Window.partitionBy(key, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_local", F.sum(value).over(within))
-    return (
-        local.join(offsets, [key, "_range"])
-        .withColumn("running_total", F.col("_offset") + F.col("_local"))
-        .drop("_range", "_offset", "_local")
-    )
-
-
 def counters(samples: DataFrame) -> DataFrame:
     """One row per counter sample: seq, series_key and the running total of its series."""
     c = with_series(samples.filter(F.col("metric_type") == "counter")).select("seq", "series_key", "value")
