@@ -1,6 +1,8 @@
 """Lineage walks, components and cycles against plain-Python versions of the same rules."""
 
+import json
 from collections import Counter, defaultdict, deque
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -180,3 +182,30 @@ def test_dangling_edges_name_the_missing_end(spark):
     nodes, edges = make_graph(spark, ["a", "b"], [("a", "b"), ("a", "x"), ("y", "b"), ("y", "z")])
     got = {(r.source_id, r.target_id): r.missing_end for r in lineage.edges_dangling(edges, nodes).collect()}
     assert got == {("a", "x"): "target", ("y", "b"): "source", ("y", "z"): "both"}
+
+
+def test_export_bodies_parse_back_to_the_row_values(spark, odd):
+    nodes = spark.read.parquet(f"{odd}/lineage_nodes.parquet")
+    edges = spark.read.parquet(f"{odd}/lineage_edges.parquet")
+    rows = lineage.export_rows(nodes, edges, "default").collect()
+    current = {r.entity_id: r for r in lineage.nodes_current(nodes).filter(F.col("graph_name") == "default").collect()}
+    edge_rows = {r.seq: r for r in edges.filter(F.col("graph_name") == "default").collect()}
+    assert len(rows) == len(current) + len(edge_rows)
+
+    def instant(text):
+        return datetime.fromisoformat(text).astimezone(timezone.utc).replace(tzinfo=None)
+
+    for r in rows:
+        body = json.loads(r.body)
+        if r.kind == "node":
+            want = current[r.entity_id]
+            for f in ("entity_id", "entity_type", "name", "asset_type"):
+                assert body[f] == want[f]
+            assert body["properties"] == (None if want.properties is None else dict(want.properties))
+            assert instant(body["created_at"]) == want.created_at
+        else:
+            want = edge_rows[r.seq]
+            for f in ("source_id", "target_id", "relationship_type"):
+                assert body[f] == want[f]
+            assert body["metadata"] == (None if want.metadata is None else dict(want.metadata))
+            assert instant(body["created_at"]) == want.created_at
