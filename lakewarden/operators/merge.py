@@ -11,7 +11,8 @@ incrementally, because "preferred" is a minimum over a total order:
 Applying a merge again rewrites its own partition with the same rows, and
 the minimum does not depend on the order in which batches arrive, so merges
 are idempotent and order-free. A register of applied merges lets a stopped
-run resume where it left off.
+run resume where it left off, and :func:`compact` rewrites the current rows
+as a fresh log when superseded rows pile up.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.operators.dedup import Order, survivors
-from lakewarden.sources.sinks import replace_partitions, write_table
+from lakewarden.sources.sinks import counted, observed_rows, replace_partitions, write_table
 
 MERGE_COLUMN = "_merge"
 APPLIED_SCHEMA = "merge_id string, description string"
@@ -99,3 +100,34 @@ def merge_batch(
         winners = best.filter(F.col("_new") == 1).drop("_new")
     replace_partitions(winners.select(*cols).withColumn(MERGE_COLUMN, F.lit(merge_id)), log_path, [MERGE_COLUMN])
     write_table(spark.createDataFrame([(merge_id, description)], APPLIED_SCHEMA), applied_path, mode="append")
+
+
+def compact(
+    spark: SparkSession,
+    log_path: str,
+    applied_path: str,
+    target_log: str,
+    target_applied: str,
+    keys: Sequence[str],
+    prefer: Sequence[Order],
+    tie_break: Sequence[str],
+    merge_id: str = "compacted",
+) -> int:
+    """Write the current rows of a keyed log as a new, single-merge log at ``target_log``.
+
+    Superseded rows are left behind, so later merges and reads touch only
+    current rows. The source log is not modified; the caller switches to the
+    new paths once this returns. The register of applied merges is carried
+    over, so merges applied before compaction are still recognised. Returns
+    the number of current rows written.
+    """
+    current = current_rows(spark, log_path, keys, prefer, tie_break)
+    if current is None:
+        return 0
+    rows = current.withColumn(MERGE_COLUMN, F.lit(merge_id))
+    observed, written = counted(rows, "compacted")
+    replace_partitions(observed, target_log, [MERGE_COLUMN])
+    applied = _read(spark, applied_path, APPLIED_SCHEMA)
+    if applied is not None:
+        write_table(applied, target_applied, mode="overwrite")
+    return observed_rows(written)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lakewarden.operators import merge
 from lakewarden.plans import merges, refine
 from lakewarden.session import new_run_dir
 
@@ -42,3 +43,20 @@ def test_later_survivor_failing_the_rules_removes_the_silver_row(spark):
     merges.merge_sales_batch(spark, state, second, "m2")
     merges.merge_sales_batch(spark, state, first, "m1")
     assert merges.silver_from_state(spark, state).count() == 0
+
+
+def test_compaction_keeps_current_rows_and_applied_merges(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/raw_customers.parquet")
+    state = new_run_dir(spark, "compact-test")
+    for label, batch in merges.landing_batches(raw, 14):
+        merges.merge_customer_batch(spark, state, batch, label)
+    fresh = new_run_dir(spark, "compact-out")
+    n = merge.compact(
+        spark, f"{state}/current", f"{state}/_applied", f"{fresh}/current", f"{fresh}/_applied",
+        ["customer_id"], [merges.latest("landed_at")], merges.CUSTOMER_TIE_BREAK,
+    )
+    before = merges.current_customers(spark, state)
+    after = merges.current_customers(spark, fresh)
+    assert n == before.count() == after.count()
+    assert same_multiset(before, after)
+    assert merge.applied_merges(spark, f"{fresh}/_applied") == merge.applied_merges(spark, f"{state}/_applied")
