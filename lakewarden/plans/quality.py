@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -30,6 +30,8 @@ SPEND_RULE = "amount <= quantity * 10000"
 CONTACT_RULE = "status IS NOT NULL OR channel IS NOT NULL"
 # Approximate distinct counts under this estimate are replaced by exact counts.
 APPROX_EXACT_BELOW = 1000
+# A sale landing this many days or more after its sale date counts as late.
+LATE_AFTER_DAYS = 2
 # Standard deviations from the region mean beyond which a sale is flagged.
 ANOMALY_K = 3.0
 PERIOD_SPLIT = datetime.fromisoformat("2026-02-15T00:00:00+00:00")
@@ -212,6 +214,42 @@ def quality_trend_job(spark: SparkSession, root: str, run_time: datetime = refin
     return trend
 
 
+# ------------------------------------------------------------ freshness
+
+
+def business_date(c: str) -> Column:
+    """A delivered date text as a date: ``YYYY-MM-DD`` or ``MM/DD/YYYY``; anything else gives NULL."""
+    col = F.col(c)
+    iso = F.to_date(F.try_to_timestamp(col, F.lit("yyyy-MM-dd")))
+    us = F.to_date(F.try_to_timestamp(col, F.lit("MM/dd/yyyy")))
+    return F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), iso).when(col.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), us)
+
+
+def arrival_lag(bronze_sales: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per UTC landing day: rows landed, rows with a readable sale date, rows landed late, and lag statistics.
+
+    The lag of a row is its landing day minus its sale date in days; a row is
+    late when the lag is at least ``late_after_days``. One grouped aggregation.
+    """
+    lag = F.datediff(utc_day("landed_at"), business_date("sale_date"))
+    return (
+        bronze_sales.withColumn("_lag", lag)
+        .groupBy(utc_day("landed_at").alias("landing_day"))
+        .agg(
+            F.count(F.lit(1)).alias("num_rows"),
+            F.count("_lag").alias("num_dated"),
+            F.count_if(F.col("_lag") >= late_after_days).alias("num_late"),
+            F.max("_lag").alias("max_lag_days"),
+            F.avg("_lag").alias("avg_lag_days"),
+        )
+    )
+
+
+def sales_arrival_lag_query(spark: SparkSession, root: str) -> DataFrame:
+    """How late landed sales arrive relative to their sale date, per landing day."""
+    return arrival_lag(read_table(spark, root, "raw_sales"))
+
+
 # ---------------------------------------------------------------- drift
 
 

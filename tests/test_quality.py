@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lakewarden.operators import checks as C
 from lakewarden.operators.drift import null_rate_drift, volume_drift
 from lakewarden.operators.profile import profile_columns, profile_distinct, profile_table
+from lakewarden.plans.quality import business_date
 
 
 def sample(spark):
@@ -123,3 +124,12 @@ def test_deviation_outliers_edge_groups(spark):
     got = {(r.id, r.g): round(r.z, 6) for r in C.deviation_outliers(df, "g", "v").collect()}
     assert set(got) == {(100, "a"), (300, None)}
     assert all(z > 3 for z in got.values())
+
+
+def test_business_date_reads_both_formats_and_rejects_the_rest(spark):
+    df = spark.createDataFrame(
+        [("2026-01-05",), ("01/05/2026",), ("2026-02-30",), ("02/30/2026",), (" 2026-01-05",), ("2026-1-5",), (None,)],
+        "d string",
+    )
+    got = [r.b for r in df.select(business_date("d").alias("b")).collect()]
+    assert [None if v is None else v.isoformat() for v in got] == ["2026-01-05", "2026-01-05", None, None, None, None, None]

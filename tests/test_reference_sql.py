@@ -32,6 +32,7 @@ JOBS = {
     "quality_suite_one_pass": quality.quality_suite_one_pass_job,
     "quality_trend": quality.quality_trend_job,
     "drift_volume": quality.drift_volume_query,
+    "sales_arrival_lag": quality.sales_arrival_lag_query,
     "drift_nulls": quality.drift_nulls_query,
     "catalog_current": catalog.catalog_current_job,
     "catalog_as_of": catalog.catalog_as_of_query,
