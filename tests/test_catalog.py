@@ -164,3 +164,17 @@ def test_catalog_filter_columns(spark, sf001):
     df = catalog.catalog_filter_query(spark, sf001)
     assert df.columns == ["dataset_id", "name", "owner", "layer", "tags"]
     assert df.filter(~F.array_contains("tags", "critical")).count() == 0
+
+
+def test_scores_written_to_the_change_log_land_on_the_record(spark, tmp_path):
+    log = str(tmp_path / "catalog_changes")
+    catalog.append_changes(spark.createDataFrame([
+        change(1, "silver_sales", "register", name="silver sales", quality_score=50.0, record_count=7),
+    ], SCHEMA), log)
+    scores = spark.createDataFrame([("silver_sales", 66.67), ("unknown", 10.0)], "dataset_id string, quality_score double")
+    catalog.append_changes(catalog.update_change(scores, ["quality_score"], datetime(2026, 5, 1, tzinfo=timezone.utc)), log)
+    rows = {r.dataset_id: r for r in catalog.replay_catalog(spark.read.parquet(log)).collect()}
+    assert set(rows) == {"silver_sales"}
+    record = rows["silver_sales"]
+    assert record.quality_score == 66.67 and record.record_count == 7 and record.name == "silver sales"
+    assert record.updated_at == datetime(2026, 5, 1)
