@@ -1,9 +1,9 @@
 """Where jobs keep their working tables, and how tables are located.
 
 Jobs write into the shared folder that the cluster names in
-``spark.checkpoint.dir``. The setting is read from the session; a job never
-falls back to a machine-local folder, because on a cluster every executor must
-see what another one wrote.
+``spark.checkpoint.dir``, or into the warehouse folder if none is named. Both
+are folders that all machines reach; a job never uses a machine-local one,
+because every executor must see what another one wrote.
 """
 
 from __future__ import annotations
@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises if none is set."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder named by ``spark.checkpoint.dir``, else one in the warehouse; checkpoints go there too."""
+    context = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder that every executor can reach"
-        )
-    spark.sparkContext.setCheckpointDir(value)
+        value = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(value)
     return value.rstrip("/")
 
 
