@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import gc
+import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 # White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 # ``bytes.split()`` and ``bytes.strip()`` treat exactly these as white space.
 WHITE = " \t\n\x0b\x0c\r"
 
-# Characters of text that are encoded at a time, and pieces whose ids a worker remembers.
-BATCH_CHARS = 1 << 21
-REMEMBERED_PIECES = 300_000
+# Characters of text that are encoded at a time.
+BATCH_CHARS = 1 << 20
+
+# Pieces, and pre-tokens, whose ids a worker remembers before it starts over.
+REMEMBERED = 700_000
+
+# How byte-level BPE vocabularies split text into pre-tokens.
+PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 def slices(texts: list[str], most: int = BATCH_CHARS) -> Iterator[tuple[int, int]]:
@@ -31,13 +39,33 @@ def slices(texts: list[str], most: int = BATCH_CHARS) -> Iterator[tuple[int, int
         yield begin, len(texts)
 
 
+class Pieces(dict):
+    """Token ids of pieces of text between two spaces, as they are behind a space.
+
+    A new piece gets an empty placeholder in ``new``, to be filled in before use.
+    A piece that touches other white space has no ids of its own: None.
+    """
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: dict[str, bytearray] = {}
+
+    def __missing__(self, piece: str) -> bytearray | None:
+        if not piece or piece[0].isspace() or piece[-1].isspace():
+            self[piece] = None
+            return None
+        self[piece] = self.new[piece] = found = bytearray()
+        return found
+
+
 class Encoder:
-    """Token ids of texts under a byte-level BPE vocabulary, as little-endian 32-bit integers.
+    """Token ids of texts, as little-endian 32-bit integers.
 
-    Such a vocabulary never joins a visible character with a space behind it,
-    so a text whose words are parted by single spaces is the sum of its pieces.
-    The ids of pieces are remembered, and new pieces are encoded together in
-    one call. Texts with other runs of white space are encoded whole.
+    Under a byte-level BPE vocabulary a text is the sum of its pre-tokens, and
+    most texts consist of few distinct ones. The library encodes each pre-token
+    once, many in a call; the ids of pieces between spaces are put together
+    from them and remembered. Texts with longer runs of white space go to the
+    library whole, and so do all texts under vocabularies of another kind.
     Control strings such as ``<|endoftext|>`` inside a text are ordinary text.
     """
 
@@ -45,53 +73,70 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        settings = json.loads(self.tokenizer.to_str())
+        before = settings["pre_tokenizer"] or {}
+        self.composes = not settings["normalizer"] and before.get("type") == "ByteLevel" and before.get("use_regex") and (
+            not before.get("add_prefix_space")
+        )
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        self.known: dict[str, bytes | None] = {}
+        self.pieces, self.tokens = Pieces(), {}
 
     def whole(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
-
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.known) + len(pieces) > REMEMBERED_PIECES:
-            self.known.clear()
-        plain = []
-        for piece in pieces:
-            if not piece or piece[0].isspace() or piece[-1].isspace():
-                self.known[piece] = None
-            else:
-                plain.append(piece)
-        if not plain:
-            return
-        ids = np.frombuffer(self.whole([" " + " ".join(plain)])[0], "<u4")
-        starts = np.flatnonzero(self.opens[ids])
-        if len(starts) == len(plain):
-            data, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
-            self.known.update(zip(plain, (data[a:b] for a, b in zip(cuts, cuts[1:]))))
-        else:
-            self.known.update(zip(plain, self.whole([" " + piece for piece in plain])))
+        return [array("I", e.ids).tobytes() for e in encoded]
+
+    def _learn_tokens(self, new: set[str]) -> None:
+        """Encode pre-tokens; those behind a space in one string, as each of them begins with a token that opens with it."""
+        spaced = [token for token in new if len(token) > 1 and token[0] == " " and not token[1].isspace()]
+        data = self.whole(["".join(spaced)])[0]
+        starts = (4 * np.flatnonzero(self.opens[np.frombuffer(data, "<u4")])).tolist()
+        if len(starts) == len(spaced):
+            self.tokens.update(zip(spaced, [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]))
+        rest = [token for token in new if token not in self.tokens]
+        self.tokens.update(zip(rest, self.whole(rest)))
+
+    def _compose(self, texts: list[str]) -> list[bytes]:
+        split = [PRE_TOKEN.findall(text) for text in texts]
+        if len(self.tokens) > REMEMBERED:
+            self.tokens.clear()
+        new = {token for tokens in split for token in tokens if token not in self.tokens}
+        if new:
+            self._learn_tokens(new)
+        known = self.tokens.__getitem__
+        return [b"".join(map(known, tokens)) for tokens in split]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.split(" ") for text in texts]
-        rest = [pieces[1:] for pieces in split]
-        distinct = set(chain.from_iterable(rest))
-        missing = {piece for piece in distinct if piece not in self.known}
-        if len(self.known) + len(missing) > REMEMBERED_PIECES:
-            missing = distinct
-        if missing:
-            self._learn(missing)
-        known = self.known.__getitem__
-        out: list[bytes | None] = []
-        for head, found in zip(self.whole([pieces[0] for pieces in split]), rest):
+        if not self.composes:
+            return self.whole(texts)
+        # Nothing here makes reference cycles, and the collector would walk all that is remembered again and again.
+        collects = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encode(texts)
+        finally:
+            if collects:
+                gc.enable()
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        if len(self.pieces) > REMEMBERED:
+            self.pieces.clear()
+        known, heads, found = self.pieces.__getitem__, [], []
+        for text in texts:
+            head, *rest = text.split(" ")
+            heads.append(head)
+            found.append(list(map(known, rest)))
+        new = self.pieces.new
+        for placeholder, (piece, ids) in zip(new.values(), zip(new, self._compose([" " + piece for piece in new]))):
+            placeholder[:] = self.pieces[piece] = ids
+        self.pieces.new = {}
+        out: list[bytes] = []
+        for text, head, first, rest in zip(texts, heads, self._compose(heads), found):
             try:
-                out.append(head + b"".join(map(known, found)))
-            except TypeError:
-                out.append(None)
-        again = [i for i, ids in enumerate(out) if ids is None or split[i][0][-1:].isspace()]
-        for i, ids in zip(again, self.whole([texts[i] for i in again])):
-            out[i] = ids
+                out += self.whole([text]) if rest and head[-1:].isspace() else [first + b"".join(rest)]
+            except TypeError:  # a piece without ids of its own
+                out += self.whole([text])
         return out
 
 
