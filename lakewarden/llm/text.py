@@ -6,7 +6,7 @@ import gc
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +21,7 @@ WHITE = " \t\n\x0b\x0c\r"
 BATCH_CHARS = 1 << 20
 
 # Pieces, and pre-tokens, whose ids a worker remembers before it starts over.
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
 
 # How byte-level BPE vocabularies split text into pre-tokens.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -39,6 +39,15 @@ def slices(texts: list[str], most: int = BATCH_CHARS) -> Iterator[tuple[int, int
         yield begin, len(texts)
 
 
+def behind_space(piece: str) -> Sequence[str]:
+    """Pre-tokens of a piece of text that follows a space; a word of letters is a single one."""
+    if piece.isalpha():
+        return (" " + piece,)
+    if piece[:-1].isalpha() and piece[-1] in ".,":
+        return (" " + piece[:-1], piece[-1])
+    return PRE_TOKEN.findall(" " + piece)
+
+
 class Pieces(dict):
     """Token ids of pieces of text between two spaces, as they are behind a space.
 
@@ -97,8 +106,8 @@ class Encoder:
         rest = [token for token in new if token not in self.tokens]
         self.tokens.update(zip(rest, self.whole(rest)))
 
-    def _compose(self, texts: list[str]) -> list[bytes]:
-        split = [PRE_TOKEN.findall(text) for text in texts]
+    def _compose(self, split: list[Sequence[str]]) -> list[bytes]:
+        """Token ids of texts that come as lists of pre-tokens."""
         if len(self.tokens) > REMEMBERED:
             self.tokens.clear()
         new = {token for tokens in split for token in tokens if token not in self.tokens}
@@ -128,11 +137,11 @@ class Encoder:
             heads.append(head)
             found.append(list(map(known, rest)))
         new = self.pieces.new
-        for placeholder, (piece, ids) in zip(new.values(), zip(new, self._compose([" " + piece for piece in new]))):
+        for placeholder, (piece, ids) in zip(new.values(), zip(new, self._compose(list(map(behind_space, new))))):
             placeholder[:] = self.pieces[piece] = ids
         self.pieces.new = {}
         out: list[bytes] = []
-        for text, head, first, rest in zip(texts, heads, self._compose(heads), found):
+        for text, head, first, rest in zip(texts, heads, self._compose(list(map(PRE_TOKEN.findall, heads))), found):
             try:
                 out += self.whole([text]) if rest and head[-1:].isspace() else [first + b"".join(rest)]
             except TypeError:  # a piece without ids of its own
