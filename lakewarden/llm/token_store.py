@@ -123,13 +123,15 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 ends = np.cumsum(row["lengths"])
-                data = from_planes(row["planes"], int(ends[-1])).tobytes()
+                data = from_planes(row["planes"], int(ends[-1]))
                 starts, n = ends - row["lengths"], len(ends)
+                # Documents are slices of one buffer.
+                places = pa.py_buffer(np.append(0, 4 * ends).astype("<i4"))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([row["shard"]] * n, pa.int32()), pa.array([row["chunk"]] * n, pa.int32()),
                         pa.array(row["doc_ids"], pa.int64()), pa.array(starts, pa.int64()), pa.array(row["lengths"], pa.int64()),
-                        pa.array([data[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary()),
+                        pa.Array.from_buffers(pa.binary(), n, [None, places, pa.py_buffer(data)]),
                     ],
                     names=["shard", "chunk", "doc_id", "offset", "n_tokens", "ids"],
                 )
