@@ -17,7 +17,7 @@ ASCII_SPACE = r"[ \t\n\x0B\f\r]"
 
 # Text that reads as a whole number: optional sign, digits, optional point and
 # digits (the fraction is cut off), surrounded by optional ASCII white space.
-WHOLE_NUMBER_PATTERN = rf"^{ASCII_SPACE}*([+-]?[0-9]+)(?:\.[0-9]+)?{ASCII_SPACE}*$"
+WHOLE_NUMBER_PATTERN = rf"^{ASCII_SPACE}*([+-]?[0-9]+)(?:\.[0-9]+)?{ASCII_SPACE}*\z"
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -120,9 +120,3 @@ def series_key(name: Column | str, labels: Column | str) -> Column:
         F.coalesce(F.size(labels), F.lit(0)) > 0,
         F.concat(name, F.lit("{"), F.array_join(pairs, ","), F.lit("}")),
     ).otherwise(name)
-
-
-def sorted_labels_json(labels: Column | str) -> Column:
-    """Order-free JSON text of a label map, usable as a grouping key."""
-    labels = col_of(labels)
-    return F.to_json(F.map_from_entries(F.array_sort(F.map_entries(F.coalesce(labels, F.create_map())))))

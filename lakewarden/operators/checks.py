@@ -36,6 +36,10 @@ class Check:
     def target(self) -> str:
         raise NotImplementedError
 
+    def target_in(self, df: DataFrame) -> str:
+        """What the result row for ``df`` names; a schema check names the missing columns."""
+        return self.target()
+
     def violations(self, df: DataFrame) -> Column:
         raise NotImplementedError
 
@@ -57,6 +61,9 @@ class SchemaCheck(Check):
     def target(self) -> str:
         return ""
 
+    def target_in(self, df: DataFrame) -> str:
+        return ",".join(self.missing(df))
+
     def violations(self, df: DataFrame) -> Column:
         return F.lit(len(self.missing(df))).cast("bigint")
 
@@ -177,7 +184,7 @@ def run_checks(df: DataFrame, dataset_name: str, checks: Sequence[Check], by: Se
     rows = [
         F.struct(
             F.lit(c.validation_type).alias("validation_type"),
-            F.lit(c.target()).alias("target"),
+            F.lit(c.target_in(df)).alias("target"),
             (F.col("_total") if c.scans() else F.lit(None).cast("bigint")).alias("total_records"),
             F.col(f"_v{i}").cast("bigint").alias("violations"),
         )

@@ -62,21 +62,18 @@ def _comparable(c: str, dtype: T.DataType) -> Column:
     return col
 
 
-def profile_distinct(df: DataFrame, approx: bool = False, rsd: float = 0.02, exact_below: int = 0) -> DataFrame:
+def profile_distinct(df: DataFrame, approx: bool = False, log_size: int = 14) -> DataFrame:
     """Per column: the number of distinct values, NULL counting as one more if present.
 
-    Exact by default. ``approx=True`` uses HyperLogLog++ with relative
-    standard deviation ``rsd``: one small sketch per column and task, merged
-    map-side, so it stays cheap on tables of any size. Columns whose
-    estimate is under ``exact_below`` are then counted exactly, which is
-    cheap precisely because they hold few values.
+    Exact by default. ``approx=True`` keeps one sketch of ``2 ** log_size``
+    buckets per column and task, merged map-side, so it stays cheap on tables
+    of any size; columns with few values are counted nearly exactly by it.
     """
-    if approx and exact_below > 0:
-        return _approx_with_exact_small(df, rsd, exact_below)
     aggs = []
     for i, f in enumerate(df.schema.fields):
         value = _comparable(f.name, f.dataType)
-        counted = F.approx_count_distinct(value, rsd) if approx else F.count_distinct(value)
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        counted = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, log_size)), F.lit(0)) if approx else F.count_distinct(value)
         aggs.append(counted.alias(f"_d{i}"))
         aggs.append(F.max(F.col(f"`{f.name}`").isNull().cast("int")).alias(f"_z{i}"))
     summary = df.agg(*aggs)
@@ -89,18 +86,3 @@ def profile_distinct(df: DataFrame, approx: bool = False, rsd: float = 0.02, exa
         for i, f in enumerate(df.schema.fields)
     ]
     return summary.select(F.inline(F.array(*rows)))
-
-
-def _approx_with_exact_small(df: DataFrame, rsd: float, exact_below: int) -> DataFrame:
-    estimates = profile_distinct(df, approx=True, rsd=rsd)
-    small = [r.column_name for r in estimates.filter(F.col("distinct_count") < exact_below).select("column_name").collect()]
-    if not small:
-        return estimates
-    exact = profile_distinct(df.select(*[F.col(f"`{c}`") for c in small]), approx=False).select(
-        "column_name", F.col("distinct_count").alias("_exact")
-    )
-    return estimates.join(exact, "column_name", "left").select(
-        "column_name",
-        F.coalesce("_exact", "distinct_count").alias("distinct_count"),
-        F.lit(True).alias("is_approx"),
-    )

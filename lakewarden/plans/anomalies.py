@@ -6,7 +6,8 @@ share of NULL cells. A baseline is learned per dataset from the days before
 deviation of the log row count and of the NULL share. A day is flagged when
 it lies more than ``k`` standard deviations from its learned baseline and
 the baseline rests on at least ``min_history`` days. Using the log of the
-count makes the model symmetric for halved and doubled loads.
+count makes the model symmetric for halved and doubled loads. A day without a
+load counts as a load of 0 rows.
 
 The daily measures are one grouped aggregation per table; the learning is a
 window over the small per-day result, partitioned by dataset.
@@ -23,6 +24,9 @@ from pyspark.sql.window import Window
 from lakewarden.functions import utc_day
 from lakewarden.session import read_table
 
+# Least standard deviations assumed: of the log row count (about 5 %) and of the NULL share.
+LEAST_VOLUME_SPREAD, LEAST_NULL_SPREAD = 0.05, 0.005
+
 LANDED_TABLES = ["raw_sales", "raw_customers", "raw_transactions"]
 
 
@@ -42,11 +46,18 @@ def daily_measures(df: DataFrame, dataset: str) -> DataFrame:
     )
 
 
+def with_empty_days(measures: DataFrame) -> DataFrame:
+    """Add the days on which a dataset had no load, between its first and last one, with 0 rows."""
+    span = F.sequence(F.min("landing_day"), F.max("landing_day"))
+    days = measures.groupBy("dataset_name").agg(span.alias("_days")).select("dataset_name", F.explode("_days").alias("landing_day"))
+    return days.join(measures, ["dataset_name", "landing_day"], "left").withColumn("num_rows", F.coalesce("num_rows", F.lit(0)))
+
+
 def learn_and_flag(measures: DataFrame, history_days: int = 28, min_history: int = 7, k: float = 3.0) -> DataFrame:
     """Score each day against the baseline learned from the preceding days of its dataset."""
     past = Window.partitionBy("dataset_name").orderBy("landing_day").rowsBetween(-history_days, -1)
-    logv = F.log(F.col("num_rows").cast("double"))
-    scored = measures.select(
+    logv = F.log1p(F.col("num_rows").cast("double"))
+    scored = with_empty_days(measures).select(
         "*",
         F.count(F.lit(1)).over(past).alias("history_days"),
         F.avg(logv).over(past).alias("_mu_v"),
@@ -54,8 +65,9 @@ def learn_and_flag(measures: DataFrame, history_days: int = 28, min_history: int
         F.avg("null_share").over(past).alias("_mu_n"),
         F.stddev_samp("null_share").over(past).alias("_sd_n"),
     )
-    z_v = F.try_divide(logv - F.col("_mu_v"), F.col("_sd_v"))
-    z_n = F.try_divide(F.col("null_share") - F.col("_mu_n"), F.col("_sd_n"))
+    # A steady history has no spread; the floors keep a change after it visible.
+    z_v = (logv - F.col("_mu_v")) / F.greatest("_sd_v", F.lit(LEAST_VOLUME_SPREAD))
+    z_n = (F.col("null_share") - F.col("_mu_n")) / F.greatest("_sd_n", F.lit(LEAST_NULL_SPREAD))
     enough = F.col("history_days") >= F.lit(min_history)
     return scored.select(
         "dataset_name",
@@ -63,7 +75,7 @@ def learn_and_flag(measures: DataFrame, history_days: int = 28, min_history: int
         "num_rows",
         "null_share",
         "history_days",
-        F.exp("_mu_v").alias("expected_rows"),
+        F.expm1("_mu_v").alias("expected_rows"),
         z_v.alias("volume_z"),
         z_n.alias("null_share_z"),
         (enough & (F.coalesce(F.abs(z_v) > k, F.lit(False)))).alias("volume_anomaly"),

@@ -44,6 +44,12 @@ def _write_batch(landing: DataFrame, manifest: DataFrame, batch_id: str, bronze_
     replace_partitions(stamped, bronze_path, [BATCH_COLUMN])
 
 
+def _commit_batch(spark: SparkSession, manifest_path: str, batch_id: str) -> None:
+    """Record every file of a batch as loaded; a file added to the batch later stays pending."""
+    files = _read_manifest(spark, manifest_path).filter((F.col("batch_id") == batch_id) & (F.col("state") == "pending"))
+    write_table(files.withColumn("state", F.lit("committed")), manifest_path, mode="append")
+
+
 def incremental_load(
     spark: SparkSession,
     landing: DataFrame,
@@ -60,7 +66,7 @@ def incremental_load(
     A delivered file is the set of landing rows sharing ``src_file``,
     available from its ``landed_at``. The manifest is a write-ahead log:
 
-    1. batches recorded as pending but never committed (a run that stopped)
+    1. batches with files recorded as pending but never committed (a run that stopped)
        are written again, replacing their own partition, then committed;
     2. the new files are recorded as pending under ``batch_id``;
     3. their rows are written to the bronze partition of ``batch_id``;
@@ -72,14 +78,14 @@ def incremental_load(
     """
     run_time = run_time or clock
     manifest = _read_manifest(spark, manifest_path)
-    committed = manifest.filter(F.col("state") == "committed").select("batch_id")
+    committed = manifest.filter(F.col("state") == "committed").select("batch_id", "src_file")
     unfinished = [
         r.batch_id
-        for r in manifest.filter(F.col("state") == "pending").join(committed, "batch_id", "left_anti").select("batch_id").distinct().collect()
+        for r in manifest.filter(F.col("state") == "pending").join(committed, ["batch_id", "src_file"], "left_anti").select("batch_id").distinct().collect()
     ]
     for old in unfinished:
         _write_batch(landing, manifest, old, bronze_path, run_time, source_name)
-        write_table(spark.createDataFrame([(old, None, "committed")], MANIFEST_SCHEMA), manifest_path, mode="append")
+        _commit_batch(spark, manifest_path, old)
 
     manifest = _read_manifest(spark, manifest_path)
     available = landing.filter(F.col("landed_at") <= timestamp_literal(clock))
@@ -95,7 +101,7 @@ def incremental_load(
     _write_batch(available, manifest, batch_id, bronze_path, run_time, source_name)
     if stop_before_commit:
         return count
-    write_table(spark.createDataFrame([(batch_id, None, "committed")], MANIFEST_SCHEMA), manifest_path, mode="append")
+    _commit_batch(spark, manifest_path, batch_id)
     return count
 
 
@@ -137,7 +143,13 @@ def load_days(landing: DataFrame, bronze_path: str, days: list[str] | None = Non
                 & (F.col("landed_at") < timestamp_literal(start + timedelta(days=1)))
             )
         df = df.filter(cond)
-    replace_partitions(df.select(*SALES_COLUMNS).withColumn("load_day", utc_day("landed_at")), bronze_path, ["load_day"])
+    rows = df.select(*SALES_COLUMNS).withColumn("load_day", utc_day("landed_at"))
+    replace_partitions(rows, bronze_path, ["load_day"])
+    if days:
+        found = {str(row.load_day) for row in rows.select("load_day").distinct().collect()}
+        for day in set(days) - found:
+            # A day that has become empty: nothing above replaced what it held.
+            write_table(df.select(*SALES_COLUMNS).limit(0), f"{bronze_path}/load_day={day}")
 
 
 def read_bronze_by_day(spark: SparkSession, path: str) -> DataFrame:

@@ -188,6 +188,15 @@ def refresh_from_runs(catalog: DataFrame, runs: DataFrame) -> DataFrame:
     ).select(*CATALOG_COLUMNS)
 
 
+def register_change(rows: DataFrame, fields: Sequence[str], changed_at: datetime) -> DataFrame:
+    """Turn rows of (dataset_id, <fields>) into ``register`` change-log rows, right before updates of the same moment."""
+    stamp = timestamp_literal(changed_at)
+    changes = update_change(rows, fields, changed_at)
+    return changes.withColumns({
+        "seq": F.unix_micros(stamp) - 1, "action": F.lit("register"), "changed_fields": F.lit(None).cast("array<string>"),
+    })
+
+
 def update_change(rows: DataFrame, fields: Sequence[str], changed_at: datetime, seq_base: int | None = None) -> DataFrame:
     """Turn rows of (dataset_id, <fields>) into ``update`` change-log rows naming those fields."""
     stamp = timestamp_literal(changed_at)
@@ -273,10 +282,12 @@ EXPORT_FIELDS = ["dataset_id", "name", "owner", "layer", "format", "location"]
 def export_catalog(spark: SparkSession, catalog: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the catalog as CSV of key fields and as JSON Lines of full records plus statistics.
 
+    A JSON line holds one ``record`` with all fields, NULL or not, or one ``statistic``.
+
     CSV fields are quoted where needed, so commas, quotes and line breaks
     survive; NULL is an empty field and an empty string is a quoted ``""``.
     """
-    csv_path, json_path, stats_path = f"{out_dir}/catalog_csv", f"{out_dir}/catalog_json", f"{out_dir}/catalog_stats_json"
+    csv_path, json_path = f"{out_dir}/catalog_csv", f"{out_dir}/catalog_json"
     (
         catalog.select(*EXPORT_FIELDS)
         .write.mode("overwrite")
@@ -287,9 +298,9 @@ def export_catalog(spark: SparkSession, catalog: DataFrame, out_dir: str) -> dic
         .option("ignoreTrailingWhiteSpace", False)
         .csv(csv_path)
     )
-    write_table(catalog, json_path, fmt="json")
-    write_table(catalog_stats(catalog), stats_path, fmt="json")
-    return {"csv": csv_path, "json": json_path, "stats": stats_path}
+    line = lambda name, rows: rows.select(F.to_json(F.struct(F.struct("*").alias(name)), {"ignoreNullFields": "false"}).alias("value"))
+    line("record", catalog).union(line("statistic", catalog_stats(catalog))).write.mode("overwrite").text(json_path)
+    return {"csv": csv_path, "json": json_path}
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from lakewarden.operators import checks as C
 from lakewarden.operators.drift import null_rate_drift, volume_drift
 from lakewarden.operators.profile import profile_columns, profile_distinct, profile_table
 from lakewarden.plans import refine
-from lakewarden.plans.catalog import append_changes, update_change
+from lakewarden.plans.catalog import append_changes, register_change, update_change
 from lakewarden.session import new_run_dir, read_table
 from lakewarden.sources.sinks import write_table
 
@@ -28,8 +28,6 @@ CHANNEL_PATTERN = r"^(online|mobile|in-store|api)$"
 AMOUNT_LOW, AMOUNT_HIGH = 0.01, 100000.0
 SPEND_RULE = "amount <= quantity * 10000"
 CONTACT_RULE = "status IS NOT NULL OR channel IS NOT NULL"
-# Approximate distinct counts under this estimate are replaced by exact counts.
-APPROX_EXACT_BELOW = 1000
 # A sale landing this many days or more after its sale date counts as late.
 LATE_AFTER_DAYS = 2
 # Standard deviations from the region mean beyond which a sale is flagged.
@@ -64,8 +62,8 @@ def profile_distinct_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_distinct_approx_query(spark: SparkSession, root: str) -> DataFrame:
-    """HyperLogLog distinct counts of every column of landed sales."""
-    return profile_distinct(read_table(spark, root, "raw_sales"), approx=True, exact_below=APPROX_EXACT_BELOW)
+    """Sketched distinct counts of every column of landed sales."""
+    return profile_distinct(read_table(spark, root, "raw_sales"), approx=True)
 
 
 # --------------------------------------------------------------- checks
@@ -161,6 +159,13 @@ def suite_results(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _record_scores(scores: DataFrame, run_time: datetime, log_path: str) -> None:
+    """Put scores (dataset_id, quality_score) on catalog records; the log of the run registers its datasets first."""
+    names = scores.select("dataset_id", F.col("dataset_id").alias("name"))
+    append_changes(register_change(names, ["name"], run_time), log_path)
+    append_changes(update_change(scores, ["quality_score"], run_time), log_path)
+
+
 def quality_score_job(spark: SparkSession, root: str, run_time: datetime = refine.DEFAULT_RUN_TIME) -> DataFrame:
     """Score each silver table, append the check rows to a results table and the scores to the catalog log."""
     run_dir = new_run_dir(spark, "quality_score")
@@ -169,10 +174,7 @@ def quality_score_job(spark: SparkSession, root: str, run_time: datetime = refin
     scores = C.score_results(results)
     write_table(scores, f"{run_dir}/scores")
     scores = spark.read.parquet(f"{run_dir}/scores")
-    append_changes(
-        update_change(scores.select(F.col("dataset_name").alias("dataset_id"), "quality_score"), ["quality_score"], run_time),
-        f"{run_dir}/catalog_changes",
-    )
+    _record_scores(scores.select(F.col("dataset_name").alias("dataset_id"), "quality_score"), run_time, f"{run_dir}/catalog_changes")
     return scores.select("dataset_name", "checks_run", "checks_passed", "quality_score", "passed")
 
 
@@ -210,7 +212,7 @@ def quality_trend_job(spark: SparkSession, root: str, run_time: datetime = refin
     latest = trend.orderBy(F.desc("landing_day")).limit(1).select(
         F.lit("raw_sales").alias("dataset_id"), "quality_score"
     )
-    append_changes(update_change(latest, ["quality_score"], run_time), f"{run_dir}/catalog_changes")
+    _record_scores(latest, run_time, f"{run_dir}/catalog_changes")
     return trend
 
 

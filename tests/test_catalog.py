@@ -1,5 +1,6 @@
 """Catalog replay against a sequential replay in plain Python, plus search, stats and export rules."""
 
+import json
 from datetime import datetime, timezone
 
 import pytest
@@ -134,7 +135,11 @@ def test_csv_export_round_trip_keeps_commas_quotes_breaks_and_empty_vs_null(spar
     want = {r.dataset_id: r for r in cat.select(*catalog.EXPORT_FIELDS).collect()}
     assert back == want
     assert back["a"].owner == "" and back["b"].owner is None
-    assert spark.read.json(paths["stats"]).count() > 0
+    lines = [json.loads(row.value) for row in spark.read.text(paths["json"]).collect()]
+    records = {line["record"]["dataset_id"]: line["record"] for line in lines if "record" in line}
+    assert all(set(record) == set(cat.columns) for record in records.values())
+    assert records["b"]["owner"] is None
+    assert {"dimension": "total", "value": None, "num_datasets": 2} in [line["statistic"] for line in lines if "statistic" in line]
 
 
 def test_lineage_gaps_and_refresh(spark):

@@ -143,7 +143,7 @@ def test_approximate_quantiles_meet_their_rank_bounds(spark, sf01):
 def test_approximate_distinct_counts_within_bounds(spark, sf01):
     df = spark.read.parquet(f"{sf01}/raw_sales.parquet")
     exact = {r.column_name: r.distinct_count for r in profile_distinct(df).collect()}
-    approx = {r.column_name: r for r in profile_distinct(df, approx=True, exact_below=1000).collect()}
+    approx = {r.column_name: r for r in profile_distinct(df, approx=True).collect()}
     for name, n in exact.items():
         got = approx[name].distinct_count
         assert approx[name].is_approx
