@@ -20,9 +20,8 @@ WHITE = " \t\n\x0b\x0c\r"
 # Characters of text that are encoded at a time.
 BATCH_CHARS = 1 << 20
 
-# Pieces, and pre-tokens, whose ids a worker remembers; it forgets those that it hasn't
-# met for long. This takes up to 300 MB in each worker.
-REMEMBERED_PIECES, REMEMBERED_TOKENS = 400_000, 100_000
+# Pieces, and pre-tokens, whose ids a worker remembers before it starts over: up to 300 MB.
+REMEMBERED_PIECES, REMEMBERED_TOKENS = 1_000_000, 100_000
 
 # How byte-level BPE vocabularies split text into pre-tokens.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -59,19 +58,8 @@ class Pieces(dict):
     def __init__(self) -> None:
         super().__init__()
         self.new: dict[str, bytearray] = {}
-        self.old: dict[str, bytes] = {}
-
-    def age(self) -> None:
-        """Once full, begin anew, but keep what there was at hand for what is met again."""
-        if len(self) > REMEMBERED_PIECES:
-            self.old = dict(self)
-            self.clear()
-
-    def __missing__(self, piece: str) -> bytes | bytearray | None:
-        known = self.old.get(piece)
-        if known is not None:
-            self[piece] = known
-            return known
+
+    def __missing__(self, piece: str) -> bytearray | None:
         if not piece or piece[0].isspace() or piece[-1].isspace():
             self[piece] = None
             return None
@@ -141,7 +129,8 @@ class Encoder:
                 gc.enable()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        self.pieces.age()
+        if len(self.pieces) > REMEMBERED_PIECES:
+            self.pieces.clear()
         known, heads, found = self.pieces.__getitem__, [], []
         for text in texts:
             head, *rest = text.split(" ")
