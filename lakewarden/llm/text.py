@@ -78,7 +78,7 @@ class Encoder:
     Control strings such as ``<|endoftext|>`` inside a text are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered_tokens: int = REMEMBERED_TOKENS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -90,7 +90,7 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        self.pieces, self.tokens = Pieces(), {}
+        self.pieces, self.tokens, self.remembered_tokens = Pieces(), {}, remembered_tokens
 
     def whole(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -108,7 +108,7 @@ class Encoder:
 
     def _compose(self, split: list[Sequence[str]]) -> list[bytes]:
         """Token ids of texts that come as lists of pre-tokens."""
-        if len(self.tokens) > REMEMBERED_TOKENS:
+        if len(self.tokens) > self.remembered_tokens:
             self.tokens.clear()
         new = {token for tokens in split for token in tokens if token not in self.tokens}
         if new:
@@ -150,6 +150,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, remembered_tokens: int = REMEMBERED_TOKENS) -> Encoder:
     """The worker's encoder for a vocabulary file; made once for each Python worker."""
-    return Encoder(path)
+    return Encoder(path, remembered_tokens)

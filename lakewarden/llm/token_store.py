@@ -31,6 +31,7 @@ from lakewarden.session import new_run_dir, read_table
 
 BLOCK_IDS = 4096
 CHUNK_IDS = 1 << 19
+REMEMBERED_TOKENS = 1_000_000  # about 100 MB in each worker, which holds little else here
 CHUNKS = "shard int, chunk int, doc_ids array<bigint>, lengths array<bigint>, planes array<binary>"
 DOCUMENTS = "shard int, chunk int, doc_id bigint, offset bigint, n_tokens bigint, ids binary"
 
@@ -69,7 +70,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, bits:
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts, shard, chunk = encoder(tokenizer).encode, TaskContext.get().partitionId(), 0
+        encode_texts, shard, chunk = encoder(tokenizer, REMEMBERED_TOKENS).encode, TaskContext.get().partitionId(), 0
         ids: list[int | None] = []
         parts: list[bytes] = []
         held = 0
@@ -96,8 +97,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, bits:
             yield filled()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    # The hash parts rows that share an id, should one id hold very many.
-    ordered = rows.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
+    # The length parts rows that share an id, should one id hold very many.
+    ordered = rows.repartitionByRange("doc_id", F.octet_length("text")).sortWithinPartitions("doc_id", F.octet_length("text"))
     ordered.mapInArrow(encode, CHUNKS).write.parquet(f"{path}/chunks")
 
     chunks = spark.read.schema(CHUNKS).parquet(f"{path}/chunks")
