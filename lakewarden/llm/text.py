@@ -60,7 +60,7 @@ class Pieces(dict):
         self.new: dict[str, bytearray] = {}
 
     def __missing__(self, piece: str) -> bytearray | None:
-        if not piece or piece[0].isspace() or piece[-1].isspace():
+        if not piece.isalpha() and (not piece or piece[0].isspace() or piece[-1].isspace()):
             self[piece] = None
             return None
         self[piece] = self.new[piece] = found = bytearray()

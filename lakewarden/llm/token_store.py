@@ -43,7 +43,7 @@ def to_planes(ids: np.ndarray, bits: bool = False, block: int = BLOCK_IDS) -> li
     cells = padded.view(np.uint8).reshape(-1, block, 4)
     if bits:
         cells = np.unpackbits(cells, axis=2, bitorder="little")
-    compress = zstandard.ZstdCompressor(level=3).compress
+    compress = zstandard.ZstdCompressor(level=1).compress
     planes = (np.ascontiguousarray(cells[:, :, i]) for i in range(cells.shape[2]))
     return [compress((np.packbits(plane) if bits else plane).tobytes()) for plane in planes]
 
