@@ -4,15 +4,15 @@ Plain Parquet has no MERGE. A keyed table whose current row per key is the
 *preferred* row (latest landing, then a fixed tie-break) can still be kept
 incrementally, because "preferred" is a minimum over a total order:
 
-* merging a batch appends, as that merge's own partition, only the batch
-  rows that win against the current row of their key;
+* merging rows appends the preferred row of each key they hold, without
+  reading the log;
 * the current table is the preferred row per key over the log.
 
-Applying a merge again rewrites its own partition with the same rows, and
-the minimum does not depend on the order in which batches arrive, so merges
-are idempotent and order-free. A register of applied merges lets a stopped
-run resume where it left off, and :func:`compact` rewrites the current rows
-as a fresh log when superseded rows pile up.
+A row that loses to one already in the log does no harm, so merges may be
+repeated, may arrive in any order and may hold any number of batches. A
+register of applied batches lets a stopped run resume where it left off, and
+:func:`compact` rewrites the current rows as a fresh log, to be scheduled
+when superseded rows pile up.
 """
 
 from __future__ import annotations
@@ -24,110 +24,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.operators.dedup import Order, survivors
-from lakewarden.sources.sinks import counted, observed_rows, replace_partitions, write_table
+from lakewarden.sources.sinks import counted, observed_rows, write_table
 
-MERGE_COLUMN = "_merge"
-APPLIED_SCHEMA = "merge_id string, description string"
 
-
-def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
 def current_rows(
-    spark: SparkSession,
-    log_path: str,
-    keys: Sequence[str],
-    prefer: Sequence[Order],
-    tie_break: Sequence[str],
-    without_merge: str | None = None,
+    spark: SparkSession, log_path: str, keys: Sequence[str], prefer: Sequence[Order], tie_break: Sequence[str]
 ) -> DataFrame | None:
-    """The preferred row per key over the log (``None`` before the first merge).
-
-    ``without_merge`` leaves one merge's partition out, as if it had not
-    been applied yet.
-    """
+    """The preferred row per key over the log (``None`` before the first merge)."""
     log = _read(spark, log_path)
-    if log is None:
-        return None
-    if without_merge is not None:
-        log = log.filter(F.col(MERGE_COLUMN) != F.lit(without_merge))
-    return survivors(log.drop(MERGE_COLUMN), keys, prefer, tie_break)
+    return None if log is None else survivors(log, keys, prefer, tie_break)
 
 
-def applied_merges(spark: SparkSession, applied_path: str) -> set[str]:
-    df = _read(spark, applied_path, APPLIED_SCHEMA)
-    return set() if df is None else {r.merge_id for r in df.select("merge_id").distinct().collect()}
+def not_applied(spark: SparkSession, applied_path: str, landed: DataFrame, batch: str) -> DataFrame:
+    """Rows of ``landed`` whose batch (the value of column ``batch``) isn't in the register."""
+    applied = _read(spark, applied_path)
+    if applied is None:
+        return landed
+    done = applied.select(F.col(batch).alias("_batch")).distinct()
+    return landed.join(done, F.col(batch).eqNullSafe(F.col("_batch")), "left_anti")
 
 
-def merge_batch(
-    spark: SparkSession,
-    log_path: str,
-    applied_path: str,
-    batch: DataFrame,
-    merge_id: str,
-    keys: Sequence[str],
-    prefer: Sequence[Order],
-    tie_break: Sequence[str],
-    description: str = "",
+def merge_rows(
+    rows: DataFrame, log_path: str, keys: Sequence[str], prefer: Sequence[Order], tie_break: Sequence[str]
 ) -> None:
-    """Upsert ``batch`` into the keyed log as merge ``merge_id``.
+    """Upsert ``rows`` into the keyed log; the cost depends on ``rows`` alone."""
+    write_table(survivors(rows, keys, prefer, tie_break), log_path, mode="append")
 
-    Only log rows of keys present in the batch are read (a null-safe
-    semi-join before any aggregation), so a merge costs in proportion to its
-    batch and the keys it touches. The batch is compared with those rows as
-    they stand without this merge, so applying a merge again reproduces its
-    partition instead of comparing the batch with itself.
-    """
-    cols = batch.columns
-    log = _read(spark, log_path)
-    if log is None:
-        winners = survivors(batch, keys, prefer, tie_break)
-    else:
-        log = log.filter(F.col(MERGE_COLUMN) != F.lit(merge_id)).drop(MERGE_COLUMN)
-        batch_keys = batch.select(*keys).distinct()
-        cond = None
-        for k in keys:
-            c = log[k].eqNullSafe(batch_keys[k])
-            cond = c if cond is None else cond & c
-        touched = log.join(batch_keys, cond, "left_semi").select(*cols)
-        both = touched.withColumn("_new", F.lit(0)).unionByName(batch.withColumn("_new", F.lit(1)))
-        best = survivors(both, keys, prefer, [*tie_break, "_new"])
-        winners = best.filter(F.col("_new") == 1).drop("_new")
-    replace_partitions(winners.select(*cols).withColumn(MERGE_COLUMN, F.lit(merge_id)), log_path, [MERGE_COLUMN])
-    write_table(spark.createDataFrame([(merge_id, description)], APPLIED_SCHEMA), applied_path, mode="append")
+
+def register_applied(landed: DataFrame, applied_path: str, batch: str) -> None:
+    """Record every batch in ``landed`` as applied; called once its rows are merged."""
+    write_table(landed.select(batch).distinct(), applied_path, mode="append")
 
 
 def compact(
     spark: SparkSession,
     log_path: str,
-    applied_path: str,
     target_log: str,
-    target_applied: str,
     keys: Sequence[str],
     prefer: Sequence[Order],
     tie_break: Sequence[str],
-    merge_id: str = "compacted",
 ) -> int:
-    """Write the current rows of a keyed log as a new, single-merge log at ``target_log``.
+    """Write the current rows of a keyed log as a new log at ``target_log``; returns how many there are.
 
-    Superseded rows are left behind, so later merges and reads touch only
-    current rows. The source log is not modified; the caller switches to the
-    new paths once this returns. The register of applied merges is carried
-    over, so merges applied before compaction are still recognised. Returns
-    the number of current rows written.
+    Later reads touch only current rows. The source log is not modified; the
+    caller switches to the new path once this returns. The register of
+    applied batches stays valid.
     """
     current = current_rows(spark, log_path, keys, prefer, tie_break)
     if current is None:
         return 0
-    rows = current.withColumn(MERGE_COLUMN, F.lit(merge_id))
-    observed, written = counted(rows, "compacted")
-    replace_partitions(observed, target_log, [MERGE_COLUMN])
-    applied = _read(spark, applied_path, APPLIED_SCHEMA)
-    if applied is not None:
-        write_table(applied, target_applied, mode="overwrite")
+    observed, written = counted(current, "compacted")
+    write_table(observed, target_log)
     return observed_rows(written)

@@ -20,12 +20,8 @@ RANGE_WIDTH = 1 << 20
 def last_before(df: DataFrame, key: str, order: str, value: Column, name: str, width: int = RANGE_WIDTH) -> DataFrame:
     """Add ``name``: the last non-NULL ``value`` among rows of the same ``key`` with a smaller ``order``."""
     ranged = df.withColumn("_range", F.floor(F.col(order) / F.lit(width))).withColumn("_value", value)
-    in_range = (
-        ranged.filter(F.col("_value").isNotNull())
-        .groupBy(key, "_range")
-        .agg(F.max_by("_value", order).alias("_range_last"))
-    )
-    ranges = ranged.select(key, "_range").distinct().join(in_range, [key, "_range"], "left")
+    known = F.when(F.col("_value").isNotNull(), F.col(order))
+    ranges = ranged.groupBy(key, "_range").agg(F.max_by("_value", known).alias("_range_last"))
     earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = ranges.select(key, "_range", F.last("_range_last", ignorenulls=True).over(earlier).alias("_carried"))
     within = Window.partitionBy(key, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

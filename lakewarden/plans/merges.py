@@ -7,13 +7,14 @@ the same rules as the full rebuild, using the append-only keyed log of
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakewarden.functions import utc_day
+from lakewarden.functions import timestamp_literal
 from lakewarden.operators.dedup import latest, survivors
-from lakewarden.operators.merge import applied_merges, current_rows, merge_batch
+from lakewarden.operators.merge import current_rows, merge_rows, not_applied, register_applied
 from lakewarden.plans.refine import (
     CUSTOMER_COLUMNS,
     DEFAULT_RUN_TIME,
@@ -25,34 +26,41 @@ from lakewarden.plans.refine import (
     stamp_transformation,
 )
 from lakewarden.session import new_run_dir, read_table
+from lakewarden.sources.sinks import write_table
 
 SALES_TIE_BREAK = [c for c in SALES_COLUMNS if c not in ("sales_id", "landed_at")]
 CURRENT_CUSTOMER_COLUMNS = ["customer_id", "name", "email", "phone", "country", "created_date", "landed_at"]
 CUSTOMER_TIE_BREAK = ["name", "email", "phone", "country", "created_date"]
 
 
-def landing_batches(df: DataFrame, days_per_batch: int) -> list[tuple[str, DataFrame]]:
-    """Split a landed table into consecutive batches of whole landing days, oldest first.
+def landing_ranges(df: DataFrame, days: int) -> list[DataFrame]:
+    """Cut a landed table into ranges of ``days`` landing days, oldest first.
 
-    Each batch is a union of whole ``landed_at`` groups, so it is a valid
-    batch in its own right; only the distinct days (a small set) reach the
-    driver.
+    A range holds whole batches (the rows of one ``landed_at``). It is a
+    filter on ``landed_at`` itself, so the scan skips files outside it; rows
+    without a landing time are in the first range.
     """
-    days = sorted(r[0] for r in df.select(utc_day("landed_at").alias("d")).distinct().collect() if r[0] is not None)
-    out = []
-    for i in range(0, len(days), days_per_batch):
-        chunk = days[i : i + days_per_batch]
-        label = f"{chunk[0].isoformat()}..{chunk[-1].isoformat()}"
-        out.append((label, df.filter(utc_day("landed_at").isin(chunk))))
+    first, last = df.agg(F.min("landed_at"), F.max("landed_at")).first()
+    if first is None:
+        return [df]
+    first, last = first.astimezone(timezone.utc), last.astimezone(timezone.utc)
+    at, out = F.col("landed_at"), []
+    while first <= last:
+        until = first + timedelta(days=days)
+        inside = (at >= timestamp_literal(first)) & (at < timestamp_literal(until))
+        out.append(df.filter(inside if out else inside | at.isNull()))
+        first = until
     return out
 
 
-def merge_sales_batch(spark: SparkSession, state_dir: str, batch: DataFrame, merge_id: str) -> None:
-    """Upsert one bronze sales batch: each sales_id keeps its surviving raw row over all batches."""
-    merge_batch(
-        spark, f"{state_dir}/survivors", f"{state_dir}/_applied", batch.select(*SALES_COLUMNS), merge_id,
-        ["sales_id"], [latest("landed_at")], SALES_TIE_BREAK,
-    )
+def merge_sales(spark: SparkSession, state_dir: str, landed: DataFrame) -> None:
+    """Upsert bronze sales: each sales_id keeps its surviving raw row over all batches.
+
+    Batches that were merged before are skipped.
+    """
+    new = not_applied(spark, f"{state_dir}/_applied", landed, "landed_at")
+    merge_rows(new.select(*SALES_COLUMNS), f"{state_dir}/survivors", ["sales_id"], [latest("landed_at")], SALES_TIE_BREAK)
+    register_applied(landed, f"{state_dir}/_applied", "landed_at")
 
 
 def silver_from_state(spark: SparkSession, state_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -67,17 +75,17 @@ def silver_from_state(spark: SparkSession, state_dir: str, run_time: datetime =
 
 
 def silver_sales_merge_incremental_job(spark: SparkSession, root: str) -> DataFrame:
-    """Merge landed sales into silver four landing weeks at a time, re-applying one batch, and return silver."""
+    """Merge landed sales into silver, catching up four landing weeks at a time, and return silver.
+
+    One range comes twice, as after a stop; its batches are known by then.
+    """
     raw = read_table(spark, root, "raw_sales")
     state = new_run_dir(spark, "silver_sales_merge")
-    batches = landing_batches(raw, 28)
-    for label, batch in batches:
-        if label not in applied_merges(spark, f"{state}/_applied"):
-            merge_sales_batch(spark, state, batch, label)
-    label, batch = batches[len(batches) // 2]
-    merge_sales_batch(spark, state, batch, label)
+    ranges = landing_ranges(raw, 28)
+    for landed in [*ranges, ranges[len(ranges) // 2]]:
+        merge_sales(spark, state, landed)
     out = f"{state}/silver_sales"
-    silver_from_state(spark, state).write.mode("overwrite").parquet(out)
+    write_table(silver_from_state(spark, state), out)
     return spark.read.parquet(out)
 
 
@@ -86,12 +94,9 @@ def clean_customer_batch(batch: DataFrame) -> DataFrame:
     return clean_customer_values(batch.select(*CUSTOMER_COLUMNS)).filter(customer_kept()).select(*CURRENT_CUSTOMER_COLUMNS)
 
 
-def merge_customer_batch(spark: SparkSession, state_dir: str, batch: DataFrame, merge_id: str) -> None:
-    """Upsert one landed customer batch: each numeric id keeps its newest landing."""
-    merge_batch(
-        spark, f"{state_dir}/current", f"{state_dir}/_applied", clean_customer_batch(batch), merge_id,
-        ["customer_id"], [latest("landed_at")], CUSTOMER_TIE_BREAK,
-    )
+def merge_customers(state_dir: str, landed: DataFrame) -> None:
+    """Upsert landed customers: each numeric id keeps its newest landing, in whatever order they come."""
+    merge_rows(clean_customer_batch(landed), f"{state_dir}/current", ["customer_id"], [latest("landed_at")], CUSTOMER_TIE_BREAK)
 
 
 def current_customers(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -99,16 +104,14 @@ def current_customers(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def customers_merge_current_job(spark: SparkSession, root: str) -> DataFrame:
-    """Apply landed customer batches newest first, one of them twice, and return the current table."""
+    """Apply landed customers newest first, one range of them twice, and return the current table."""
     raw = read_table(spark, root, "raw_customers")
     state = new_run_dir(spark, "customers_current")
-    batches = landing_batches(raw, 28)
-    for label, batch in reversed(batches):
-        merge_customer_batch(spark, state, batch, label)
-    label, batch = batches[0]
-    merge_customer_batch(spark, state, batch, label + "-again")
+    ranges = landing_ranges(raw, 28)
+    for landed in [*reversed(ranges), ranges[0]]:
+        merge_customers(state, landed)
     out = f"{state}/customers_current"
-    current_customers(spark, state).select(*CURRENT_CUSTOMER_COLUMNS).write.mode("overwrite").parquet(out)
+    write_table(current_customers(spark, state).select(*CURRENT_CUSTOMER_COLUMNS), out)
     return spark.read.parquet(out)
 
 

@@ -168,38 +168,37 @@ def run_metrics(events: DataFrame) -> DataFrame:
     """
     is_start = F.col("kind") == "start"
     ev = last_before(events, "execution_id", "seq", F.when(is_start, F.struct("pipeline_name", "event_time")), "_prev")
-    starts = ev.filter(is_start).select(
-        "pipeline_name", F.lit("pipeline_started_total").alias("metric_name"), F.lit(1.0).alias("value"), "seq"
+    counted = ev.filter(is_start | ((F.col("kind") == "end") & F.col("_prev").isNotNull()))
+    processed = F.col("records_processed")
+    per_status = counted.groupBy(
+        F.when(is_start, F.col("pipeline_name")).otherwise(F.col("_prev.pipeline_name")).alias("pipeline_name"),
+        F.when(is_start, F.lit("started")).otherwise(F.col("status")).alias("_status"),
+        is_start.alias("_is_start"),
+    ).agg(
+        F.count(F.lit(1)).cast("double").alias("_n"),
+        F.sum(F.when(~is_start, seconds_between(F.col("_prev.event_time"), F.col("event_time")))).alias("_seconds"),
+        F.max(F.when(~is_start & (processed > 0), F.struct("seq", processed.cast("double").alias("value")))).alias("_last"),
     )
-    ends = ev.filter((F.col("kind") == "end") & F.col("_prev").isNotNull()).select(
-        F.col("_prev.pipeline_name").alias("pipeline_name"),
-        "status",
-        "seq",
-        "records_processed",
-        seconds_between(F.col("_prev.event_time"), F.col("event_time")).alias("_duration"),
-    )
-    per_status = ends.groupBy("pipeline_name", "status").agg(F.count(F.lit(1)).cast("double").alias("value")).select(
-        "pipeline_name", F.concat(F.lit("pipeline_"), F.col("status"), F.lit("_total")).alias("metric_name"), "value"
-    )
-    durations = ends.groupBy("pipeline_name").agg(
-        F.count(F.lit(1)).cast("double").alias("_count"), F.sum("_duration").alias("_sum")
-    ).select(
-        "pipeline_name",
-        F.inline(
-            F.array(
-                F.struct(F.lit("pipeline_duration_seconds_count").alias("metric_name"), F.col("_count").alias("value")),
-                F.struct(F.lit("pipeline_duration_seconds_sum").alias("metric_name"), F.col("_sum").alias("value")),
-            )
-        ),
+
+    def metric(name: Column | str, value: Column, seq: Column | None = None) -> Column:
+        name = F.lit(name) if isinstance(name, str) else name
+        return F.struct(name.alias("metric_name"), value.alias("value"), (F.lit(None) if seq is None else seq).cast("bigint").alias("_seq"))
+
+    total = metric(F.concat(F.lit("pipeline_"), F.col("_status"), F.lit("_total")), F.col("_n"))
+    of_ends = F.array(
+        total,
+        metric("pipeline_duration_seconds_count", F.col("_n")),
+        metric("pipeline_duration_seconds_sum", F.col("_seconds")),
+        metric("records_processed", F.col("_last.value"), F.col("_last.seq")),
     )
-    gauge = (
-        ends.filter(F.col("records_processed") > 0)
-        .groupBy("pipeline_name")
-        .agg(F.max_by("records_processed", "seq").cast("double").alias("value"))
-        .select("pipeline_name", F.lit("records_processed").alias("metric_name"), "value")
+    # A row per pipeline and status by now.
+    found = per_status.select("pipeline_name", F.inline(F.when(F.col("_is_start"), F.array(total)).otherwise(of_ends)))
+    is_gauge = F.col("metric_name") == "records_processed"
+    return (
+        found.filter(~is_gauge | F.col("_seq").isNotNull() | F.col("metric_name").isNull())
+        .groupBy("pipeline_name", "metric_name")
+        .agg(F.coalesce(F.max_by("value", "_seq"), F.sum("value")).alias("value"))
     )
-    started = starts.groupBy("pipeline_name", "metric_name").agg(F.sum("value").alias("value"))
-    return started.unionByName(per_status).unionByName(durations).unionByName(gauge)
 
 
 def alert_rows(failed: DataFrame, trend: DataFrame, threshold: float = ALERT_SCORE_THRESHOLD) -> DataFrame:
@@ -254,8 +253,8 @@ def job_status_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def job_success_rates_query(spark: SparkSession, root: str) -> DataFrame:
-    """Success and failure shares and duration percentiles per pipeline."""
-    return success_rates(history(spark, root))
+    """Success and failure shares and duration percentiles per pipeline, from the written run history."""
+    return success_rates(run_history_job(spark, root))
 
 
 def run_duration_quantiles_approx_query(spark: SparkSession, root: str) -> DataFrame:

@@ -38,25 +38,32 @@ def test_later_survivor_failing_the_rules_removes_the_silver_row(spark):
     second = first.withColumn("customer_id", F.lit("n/a")).withColumn(
         "landed_at", F.lit("2026-01-03 00:00:00").cast("timestamp"))
     state = new_run_dir(spark, "merge-test")
-    merges.merge_sales_batch(spark, state, first, "m1")
+    merges.merge_sales(spark, state, first)
     assert merges.silver_from_state(spark, state).count() == 1
-    merges.merge_sales_batch(spark, state, second, "m2")
-    merges.merge_sales_batch(spark, state, first, "m1")
+    merges.merge_sales(spark, state, second)
+    merges.merge_sales(spark, state, first)
     assert merges.silver_from_state(spark, state).count() == 0
 
 
-def test_compaction_keeps_current_rows_and_applied_merges(spark, sf001):
+def test_batches_merged_before_are_skipped(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/raw_sales.parquet")
+    state = new_run_dir(spark, "resume-test")
+    early, late = merges.landing_ranges(raw, 60)[:2]
+    merges.merge_sales(spark, state, early)
+    pending = merge.not_applied(spark, f"{state}/_applied", early.unionByName(late), "landed_at")
+    assert same_multiset(pending, late)
+
+
+def test_compaction_keeps_current_rows(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/raw_customers.parquet")
     state = new_run_dir(spark, "compact-test")
-    for label, batch in merges.landing_batches(raw, 14):
-        merges.merge_customer_batch(spark, state, batch, label)
+    for landed in merges.landing_ranges(raw, 28):
+        merges.merge_customers(state, landed)
     fresh = new_run_dir(spark, "compact-out")
     n = merge.compact(
-        spark, f"{state}/current", f"{state}/_applied", f"{fresh}/current", f"{fresh}/_applied",
-        ["customer_id"], [merges.latest("landed_at")], merges.CUSTOMER_TIE_BREAK,
+        spark, f"{state}/current", f"{fresh}/current", ["customer_id"], [merges.latest("landed_at")], merges.CUSTOMER_TIE_BREAK
     )
     before = merges.current_customers(spark, state)
     after = merges.current_customers(spark, fresh)
-    assert n == before.count() == after.count()
+    assert n == before.count() == spark.read.parquet(f"{fresh}/current").count()
     assert same_multiset(before, after)
-    assert merge.applied_merges(spark, f"{fresh}/_applied") == merge.applied_merges(spark, f"{state}/_applied")
