@@ -144,7 +144,8 @@ def load_days(landing: DataFrame, bronze_path: str, days: list[str] | None = Non
             )
         df = df.filter(cond)
     rows = df.select(*SALES_COLUMNS).withColumn("load_day", utc_day("landed_at"))
-    replace_partitions(rows, bronze_path, ["load_day"])
+    # Gather each day in few tasks, or every task would write a file for every day; Spark splits large days.
+    replace_partitions(rows.hint("rebalance", F.col("load_day")), bronze_path, ["load_day"])
     if days:
         found = {str(row.load_day) for row in rows.select("load_day").distinct().collect()}
         for day in set(days) - found:

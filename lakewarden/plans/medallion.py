@@ -5,8 +5,9 @@ is stored under ``<lake>/<layer>/<table>`` partitioned by ``run_day``, and a
 rerun of a day replaces only that day's partitions. Each stage is recorded
 as a run start and end in the run event log; a failing stage records its
 failure and raises, so later stages do not run. Catalog registrations and
-lineage edges are appended to their logs in the same formats as the tables
-the catalog, lineage and run queries read.
+lineage nodes and edges are appended to their logs in the same formats as the
+tables the catalog, lineage and run queries read. A table has one id in all of
+them: its layer and name, such as ``silver_sales``.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ RUN_EVENT_SCHEMA = (
     "source string, target string, status string, records_processed bigint, records_failed bigint, "
     "error_message string"
 )
+NODE_SCHEMA = (
+    "seq bigint, graph_name string, entity_id string, entity_type string, name string, asset_type string, "
+    "properties map<string,string>, created_at timestamp"
+)
 EDGE_SCHEMA = (
     "seq bigint, graph_name string, source_id string, target_id string, relationship_type string, "
     "created_at timestamp, metadata map<string,string>"
@@ -51,7 +56,7 @@ class DailyRun:
 
     def __post_init__(self) -> None:
         start = int(self.run_time.timestamp() * 1_000_000) * 1000
-        for log in ("run_events", "catalog_changes", "lineage_edges"):
+        for log in ("run_events", "catalog_changes", "lineage_nodes", "lineage_edges"):
             try:
                 top = self.spark.read.parquet(self.meta(log)).agg(F.max("seq")).first()[0]
             except AnalysisException:
@@ -103,7 +108,15 @@ class DailyRun:
         return processed
 
 
-def _edges(run: DailyRun, pairs: list[tuple[str, str, str]]) -> None:
+def _lineage(run: DailyRun, pairs: list[tuple[str, str, str]]) -> None:
+    """Record the tables in ``pairs`` (source, target, relationship) as nodes, then the pairs as edges."""
+    targets = {target for _, target, _ in pairs}
+    nodes = [
+        (run.seq(), "default", name, "dataset", name, "stage" if name in targets else "source", {"run_day": run.day}, None)
+        for name in sorted(targets | {source for source, _, _ in pairs})
+    ]
+    df = run.spark.createDataFrame(nodes, NODE_SCHEMA).withColumn("created_at", timestamp_literal(run.run_time))
+    write_table(df, run.meta("lineage_nodes"), mode="append")
     rows = [(run.seq(), "default", s, t, rel, None, {"run_day": run.day}) for s, t, rel in pairs]
     df = run.spark.createDataFrame(rows, EDGE_SCHEMA).withColumn("created_at", timestamp_literal(run.run_time))
     write_table(df, run.meta("lineage_edges"), mode="append")
@@ -114,7 +127,7 @@ def _register(run: DailyRun, scores: dict[str, float]) -> None:
     for key, count in run.written.items():
         layer, name = key.split("_", 1)
         rows.append({
-            "seq": run.seq(), "dataset_id": f"ds-{key}", "action": "register", "name": key,
+            "seq": run.seq(), "dataset_id": key, "action": "register", "name": key,
             "description": f"{layer} table {name}", "owner": "data-platform", "layer": layer, "format": "parquet",
             "location": run.table(layer, name), "tags": [layer], "quality_score": scores.get(key),
             "record_count": count,
@@ -156,7 +169,12 @@ def daily_run(
 
     run.stage(
         "sales_gold_aggregate", "silver_sales", "gold_sales_by_region",
-        lambda: run.write_day(refine.gold_sales_by_region(run.read_day("silver", "sales")), "gold", "sales_by_region"),
+        lambda: run.write_day(
+            refine.stamp_transformation(
+                refine.gold_sales_by_region(run.read_day("silver", "sales")), run_time, "sales_aggregation_transformer", "gold"
+            ),
+            "gold", "sales_by_region",
+        ),
     )
     run.stage(
         "customer_metrics_gold", "silver_customers", "gold_customer_metrics",
@@ -191,5 +209,5 @@ def daily_run(
         ("silver_customers", "gold_customer_metrics", "joined"),
         ("silver_transactions", "gold_customer_metrics", "joined"),
     ]
-    run.stage("lineage_record", "lake", "lineage", lambda: _edges(run, lineage) or len(lineage))
-    return run.read_day("gold", "sales_by_region")
+    run.stage("lineage_record", "lake", "lineage", lambda: _lineage(run, lineage) or len(lineage))
+    return run.read_day("gold", "sales_by_region").select(*refine.GOLD_SALES_COLUMNS)

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.functions import fingerprint, parse_whole_number, timestamp_literal, to_money, trim_spaces
 from lakewarden.operators.dedup import latest, survivors
-from lakewarden.session import new_run_dir, read_table
+from lakewarden.session import new_run_dir, read_table, shared_dir
 from lakewarden.sources.sinks import counted, observed_rows, write_table
 
 SALES_COLUMNS = [
@@ -29,6 +29,9 @@ TRANSACTION_COLUMNS = [
     "transaction_id", "customer_id", "amount", "status", "transaction_date", "channel", "src_file", "landed_at",
 ]
 
+REJECT_REASONS = ["duplicate", "missing_customer", "missing_amount"]
+GOLD_SALES_COLUMNS = ["region", "total_amount", "total_quantity", "num_transactions", "avg_transaction_amount"]
+
 # Statuses a silver transaction may carry after trimming and upper-casing.
 VALID_TRANSACTION_STATUSES = ["COMPLETED", "PENDING", "FAILED"]
 
@@ -255,9 +258,22 @@ def transform_job(
     }
 
 
+def record_counts(spark: SparkSession, job: str, target_path: str, counts: dict[str, int]) -> None:
+    """Append what a job counted to the run reports: job, target_path, measure, rows."""
+    rows = [(job, target_path, measure, n) for measure, n in counts.items()]
+    df = spark.createDataFrame(rows, "job string, target_path string, measure string, rows bigint")
+    write_table(df.coalesce(1), run_reports_path(spark), mode="append")
+
+
+def run_reports_path(spark: SparkSession) -> str:
+    """The table that collects the run reports of all jobs."""
+    return f"{shared_dir(spark)}/lakewarden/run_reports"
+
+
 def _refine_query(spark: SparkSession, root: str, table: str, recipe, label: str) -> DataFrame:
     target = new_run_dir(spark, label)
-    transform_job(read_table(spark, root, table), recipe, target)
+    report = transform_job(read_table(spark, root, table), recipe, target)
+    record_counts(spark, label, target, {name: report[name] for name in ("records_in", "records_out")})
     return spark.read.parquet(target)
 
 
@@ -277,9 +293,12 @@ def silver_transactions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_rejects_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the quarantine table of sales rows that silver cleaning drops and return it."""
+    """Write the quarantine table of sales rows that silver cleaning drops, report their number by reason, return it."""
     target = new_run_dir(spark, "sales_rejects")
-    write_table(sales_rejects(read_table(spark, root, "raw_sales")), target)
+    by_reason = Observation("sales_rejects")
+    counts = [F.count_if(F.col("reason") == reason).alias(reason) for reason in REJECT_REASONS]
+    write_table(sales_rejects(read_table(spark, root, "raw_sales")).observe(by_reason, *counts), target)
+    record_counts(spark, "sales_rejects", target, {reason: by_reason.get[reason] for reason in REJECT_REASONS})
     return spark.read.parquet(target)
 
 
@@ -292,9 +311,7 @@ def gold_sales_by_region_job(spark: SparkSession, root: str, run_time: datetime
         return stamp_transformation(gold, run_time, "sales_aggregation_transformer", "gold")
 
     transform_job(read_table(spark, root, "raw_sales"), recipe, target)
-    return spark.read.parquet(target).select(
-        "region", "total_amount", "total_quantity", "num_transactions", "avg_transaction_amount"
-    )
+    return spark.read.parquet(target).select(*GOLD_SALES_COLUMNS)
 
 
 def gold_sales_by_region_day_query(spark: SparkSession, root: str) -> DataFrame:

@@ -1,44 +1,41 @@
 """Counter running totals kept current from the metric sample stream.
 
-Each series' total is state carried from batch to batch by
-``applyInPandasWithState``; within a batch a series' increments are summed
-in seq order onto the carried total. The sink and the state store share one
-checkpoint, so a restart resumes without counting a sample twice.
+Every batch writes the new total of each of its samples, and one row per
+series with what the batch added to it. The next batches start from the sum of
+those rows. A batch that runs again after a stop replaces its own rows, so no
+sample counts twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lakewarden.functions import series_key
-
-OUTPUT_SCHEMA = "seq long, series_key string, running_total double"
-STATE_SCHEMA = "total double"
-
-
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    total = state.get[0] if state.exists else 0.0
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    totals = np.cumsum(np.concatenate(([total], pdf["value"].to_numpy(dtype="float64"))))[1:]
-    state.update((float(totals[-1]),))
-    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "series_key": key[0], "running_total": totals})
+from lakewarden.operators.ordered import running_totals
 
 
-def counter_totals(samples: DataFrame) -> DataFrame:
-    """Running totals of counter samples per series, as a stateful streaming operator."""
-    counters = samples.filter(F.col("metric_type") == "counter").select(
+def add_batch(batch: DataFrame, number: int, path: str) -> None:
+    """Write the totals of one batch of samples, continuing those of the batches before it."""
+    counters = batch.filter(F.col("metric_type") == "counter").select(
         "seq", series_key("name", "labels").alias("series_key"), "value"
     )
-    return counters.groupBy("series_key").applyInPandasWithState(
-        _advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    totals = running_totals(counters).select("seq", "series_key", "running_total")
+    if number > 0:
+        added = batch.sparkSession.read.parquet(f"{path}/added").filter(F.col("batch") < number)
+        carried = added.groupBy("series_key").agg(F.sum("added").alias("_carried"))
+        totals = totals.join(carried, "series_key", "left").select(
+            "seq", "series_key", (F.coalesce("_carried", F.lit(0.0)) + F.col("running_total")).alias("running_total")
+        )
+    totals.write.mode("overwrite").parquet(f"{path}/totals/batch={number}")
+    sums = counters.groupBy("series_key").agg(F.sum("value").alias("added"))
+    sums.write.mode("overwrite").parquet(f"{path}/added/batch={number}")
+
+
+def read_totals(spark: SparkSession, path: str) -> DataFrame:
+    """One row per counter sample so far: seq, series_key, running_total."""
+    return spark.read.parquet(f"{path}/totals").drop("batch")
 
 
 def run_counter_stream(
@@ -49,14 +46,12 @@ def run_counter_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int = 4,
 ) -> None:
-    """Consume every sample file not yet processed, appending each counter sample's new total."""
+    """Consume every sample file not yet processed and write each counter sample's new total."""
     samples = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(source_dir)
     query = (
-        counter_totals(samples)
-        .writeStream.format("parquet")
+        samples.writeStream.foreachBatch(lambda batch, number: add_batch(batch, number, output_path))
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(output_path)
+        .start()
     )
     query.awaitTermination()

@@ -42,3 +42,17 @@ def test_survivor_ignores_row_order(spark):
         got = {(r.sales_id, r.customer_id) for r in refine.silver_sales(ordered).collect()}
         assert got == {(1, 6), (None, 5)}
     assert refine.sales_rejects(df).count() == 3
+
+
+def test_jobs_report_their_row_counts(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/raw_sales.parquet")
+    silver = refine.silver_sales_job(spark, sf001)
+    rejects = refine.sales_rejects_job(spark, sf001)
+    reports = spark.read.parquet(refine.run_reports_path(spark)).collect()
+    found = {(r.target_path.rsplit("/")[-1], r.measure): r.rows for r in reports}
+    paths = {df.inputFiles()[0].split("/")[-2]: df for df in (silver, rejects)}
+    silver_dir, rejects_dir = paths
+    assert found[silver_dir, "records_in"] == raw.count()
+    assert found[silver_dir, "records_out"] == silver.count()
+    by_reason = {r.reason: r["count"] for r in rejects.groupBy("reason").count().collect()}
+    assert {reason: found[rejects_dir, reason] for reason in refine.REJECT_REASONS if found[rejects_dir, reason]} == by_reason
