@@ -15,14 +15,15 @@ reaches can hold it and a write is committed as a whole:
 
 from __future__ import annotations
 
+import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -59,6 +60,33 @@ def from_planes(planes: list[bytes], count: int, block: int = BLOCK_IDS) -> np.n
     return np.ascontiguousarray(cells).view("<u4").ravel()[:count]
 
 
+def _passed(bounds: list[int], passes: Callable[[Column], Column]) -> Column:
+    """How many of the sorted ``bounds`` pass a test that smaller ones pass first; looks at few of them."""
+    width = math.isqrt(len(bounds)) + 1
+    groups = F.lit([bounds[i : i + width] for i in range(0, len(bounds), width)])
+    full = F.size(F.filter(groups, lambda group: passes(F.element_at(group, -1))))
+    inside = F.size(F.filter(F.get(groups, full), passes))
+    return F.when(full * width >= len(bounds), len(bounds)).otherwise(full * width + inside)
+
+
+def in_id_order(rows: DataFrame) -> DataFrame:
+    """``rows`` (doc_id, text) in ascending doc_id order over all partitions.
+
+    The bounds come from the ids alone. ``repartitionByRange`` would read all
+    texts an extra time to find them. Rows that share an id are dealt by length
+    over all partitions that the id spans, should one id hold very many.
+    """
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / count for i in range(1, count)]
+    bounds = rows.agg(F.percentile_approx("doc_id", shares, 100 * count)).first()[0] if shares else None
+    part = F.lit(0)
+    if bounds:
+        first = _passed(bounds, lambda bound: bound < F.col("doc_id"))
+        last = _passed(bounds, lambda bound: bound <= F.col("doc_id"))
+        part = F.when(F.col("doc_id").isNull(), 0).otherwise(first + F.pmod(F.octet_length("text"), last - first + 1))
+    return rows.repartitionById(count, part.cast("int")).sortWithinPartitions("doc_id", F.octet_length("text"))
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, bits: bool = False) -> None:
     """Encode ``docs`` (doc_id, text) and write them to ``path`` in ascending doc_id order.
 
@@ -97,9 +125,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, bits:
             yield filled()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    # The length parts rows that share an id, should one id hold very many.
-    ordered = rows.repartitionByRange("doc_id", F.octet_length("text")).sortWithinPartitions("doc_id", F.octet_length("text"))
-    ordered.mapInArrow(encode, CHUNKS).write.parquet(f"{path}/chunks")
+    in_id_order(rows).mapInArrow(encode, CHUNKS).write.parquet(f"{path}/chunks")
 
     chunks = spark.read.schema(CHUNKS).parquet(f"{path}/chunks")
     tokens = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)

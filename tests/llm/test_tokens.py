@@ -7,12 +7,13 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakewarden.llm.chat import escape, formatted_conversations, header, parse, token_trees, unescape
 from lakewarden.llm.packing import fullest, pack_documents, plan_sequences
 from lakewarden.llm.text import Encoder
-from lakewarden.llm.token_store import from_planes, read_tokens, to_planes, write_tokens
+from lakewarden.llm.token_store import from_planes, in_id_order, read_tokens, to_planes, write_tokens
 
 ROWS = [
     (3, "it's  a text\n\nwith gaps "), (1, None), (2, ""), (9, "<|endoftext|> is text here"), (7, "word " * 300), (7, "word " * 300),
@@ -135,3 +136,12 @@ def test_conversations_round_trip(spark, vocabulary):
     for row in nodes:
         assert row.position == sum(end - start for start, end in row.attends[:-1])
     assert formatted_conversations(turns.limit(0), vocabulary).count() == 0
+
+
+def test_id_order_holds_over_partitions_and_splits_a_hot_id(spark):
+    ids = [None, None, -5, *range(0, 400, 3), *[77] * 600, 2**63 - 1]
+    rows = spark.createDataFrame([(i, "x" * (n % 50)) for n, i in enumerate(ids)], "doc_id long, text string")
+    parted = in_id_order(rows).select("doc_id", F.spark_partition_id().alias("part")).collect()
+    found = [row.doc_id for row in sorted(parted, key=lambda row: row.part)]
+    assert found == sorted(ids, key=lambda i: (i is not None, i or 0))
+    assert len({row.part for row in parted if row.doc_id == 77}) > 2
