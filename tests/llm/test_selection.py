@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from lakewarden.llm import search
+from lakewarden.llm import mixing, search
 from lakewarden.llm.mixing import mix_sources, source_targets, taken_documents
 from lakewarden.llm.quality import Rule, judge
 from lakewarden.llm.search import top_k
@@ -126,6 +126,17 @@ def test_mix_reaches_its_targets(spark):
     assert taken_documents(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_tiny_sources_beside_huge_ones(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LEAST_BLOCK", 5000)
+    sizes = {"b": 3_000_000, "a": 3, "c": 40, "d": 5001, "e": 1_000_000, None: 12}
+    rows = [(i, "w " * (size // 10 + (i < size % 10)), source) for source, size in sizes.items() for i in range(10)]
+    documents, segments = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    words = segments.groupBy("key").agg({"words": "sum"}).withColumnRenamed("sum(words)", "words")
+    found = documents.join(words, "key", "left").groupBy("source_size", "target").agg({"words": "sum"}).collect()
+    assert {size: taken for size, _, taken in found} == {size: round(target) for size, target, _ in found}
+    assert {size: taken for size, _, taken in found if size < 10_000} == {3: 6, 40: 80, 5001: 10002, 12: 24}
+
+
 def test_pipeline_keeps_good_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
