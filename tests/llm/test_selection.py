@@ -121,11 +121,24 @@ def test_mix_reaches_its_targets(spark):
         taken[row.source_size] += used.get(row.key, 0)
         assert used.get(row.key, 0) <= 2 * row["size"]
     assert all(abs(taken[size] - target[size]) <= 1 for size in target)
-    again = sum(len(WORD.findall(row.text)) for row in taken_documents(docs).collect())
-    assert again == sum(taken.values())
     assert taken_documents(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_whole_documents(spark):
+    rows = [(i, "two words\n" * (i % 37), "abc"[i % 3]) for i in range(400)] + [(i, "long\ntext " * 9000, "d") for i in range(400, 403)]
+    rows += [(500, "one document\nalone " * 30000, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    target = {row.source: row.target for row in source_targets(docs.selectExpr("source", "size(regexp_extract_all(text, '[a-z]+', 0)) n").groupBy("source").agg({"n": "sum"}).toDF("source", "source_size"), (5, 2, 1), 0.3).collect()}
+    texts, taken, longest = {i: text for i, text, _ in rows}, Counter(), Counter()
+    for _, text, source in rows:
+        longest[source] = max(longest[source], len(WORD.findall(text)))
+    for row in taken_documents(docs, share=0.3).collect():
+        assert row.text == texts[row.doc_id]
+        taken[row.source] += len(WORD.findall(row.text))
+    assert set(taken) == set("abcde")
+    assert all(abs(taken[source] - target[source]) <= longest[source] / 2 + 1 for source in "abc")
+
+
 def test_mix_takes_tiny_sources_beside_huge_ones(spark, monkeypatch):
     monkeypatch.setattr(mixing, "LEAST_BLOCK", 5000)
     sizes = {"b": 3_000_000, "a": 3, "c": 40, "d": 5001, "e": 1_000_000, None: 12}
