@@ -16,6 +16,8 @@ from lakewarden.llm.components import connected_components
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
 
+BASE = r"""(?is)<base\b[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
+
 
 def url_host(url: Column) -> Column:
     """Host of a URL with A-Z lower-cased; empty without ``://``."""
@@ -34,17 +36,40 @@ def address(url: Column) -> Column:
     return F.when(url_host(url) != "", F.concat(url_host(url), url_path(url), query))
 
 
+def without_dots(path: Column) -> Column:
+    """A path that begins with a slash, with its ``.`` and ``..`` segments carried out."""
+    step = lambda done, part: (
+        F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(part == ".", done).otherwise(F.array_append(done, part))
+    )
+    # A dot segment at the end stands for a folder, whose path ends with a slash.
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    return F.concat(F.lit("/"), F.array_join(F.aggregate(F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"), step), "/"))
+
+
+def resolve(base: Column, target: Column) -> Column:
+    """The URL that a link to ``target`` means on a page at ``base``; NULL if it has no host."""
+    site = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0)
+    path, rest = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.regexp_extract(url_path(base), r"(?s)^.*/", 0)
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(site == "", F.lit(None))
+        .when(target.startswith("#"), base)
+        .when(path == "", F.concat(site, url_path(base), rest))
+        .when(path.startswith("/"), F.concat(site, without_dots(path), rest))
+        .otherwise(F.concat(site, without_dots(F.concat(F.when(folder == "", "/").otherwise(folder), path)), rest))
+    )
+
+
 def alias_edges(pages: DataFrame) -> DataFrame:
     """Edges a, b between addresses: canonical links and refresh redirects found in ``pages`` (url, html)."""
     targets = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))
-    found = pages.select("url", F.explode(targets).alias("target")).filter("target <> ''")
-    scheme, host = F.regexp_extract("url", r"(?s)^(.*?://)", 1), url_host(F.col("url"))
-    absolute = (
-        F.when(F.col("target").contains("://"), F.col("target"))
-        .when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-        .when(F.col("target").startswith("/"), F.concat(scheme, host, "target"))
-    )
-    return found.select(address(F.col("url")).alias("a"), address(absolute).alias("b"))
+    found = pages.select("url", F.regexp_extract("html", BASE, 1).alias("base"), F.explode(targets).alias("target")).filter("target <> ''")
+    # Links are relative to the page, or to the address that the page names as their base.
+    base = F.when(F.col("base") == "", F.col("url")).otherwise(resolve(F.col("url"), F.col("base")))
+    return found.select(address(F.col("url")).alias("a"), address(resolve(base, F.col("target"))).alias("b"))
 
 
 def match_rules(places: DataFrame, rules: DataFrame) -> DataFrame:

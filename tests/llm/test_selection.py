@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from urllib.parse import urljoin, urlsplit
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from lakewarden.llm import mixing, search
 from lakewarden.llm.mixing import mix_sources, source_targets, taken_documents
 from lakewarden.llm.quality import Rule, judge
 from lakewarden.llm.search import top_k
-from lakewarden.llm.urls import judge_urls
+from lakewarden.llm.urls import alias_edges, judge_urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -86,6 +87,25 @@ def test_url_rules_and_aliases(spark):
     assert judge_urls(table.limit(0), rules).count() == 0
 
 
+def test_relative_links_lead_to_aliases(spark):
+    page = "http://a.example/x/y/page?q=1"
+    targets = [
+        "page2.html", "?id=3", "../a", "../../../b/./c/..", "/out?u=https://x.org", "/m/../n", "//b.example/z", "https://c.example/../k", "#top",
+        "mailto:me?u=http://x.org", "./?p=../r",
+    ]
+    rows = [(page, f'<link rel="canonical" href="{target}">') for target in targets]
+    rows += [("http://bare.example", '<meta http-equiv="refresh" content="0; url=next">'), (page, '<base href="/other/"><link rel="canonical" href="z">')]
+    edges = alias_edges(spark.createDataFrame(rows, "url string, html string").coalesce(1)).collect()
+    assert [row.b for row in edges] == [urljoin_address(url, html) for url, html in rows]
+
+
+def urljoin_address(url, html):
+    """The address that the standard library finds for the link in ``html``."""
+    base, *more = re.findall(r"""(?:href="|url=)([^">]+)""", html)
+    found = urlsplit(urljoin(urljoin(url, base), *more) if more else urljoin(url, base))
+    return found.netloc + found.path + (f"?{found.query}" if found.query else "") if found.netloc else None
+
+
 def expected_targets(sizes, weights, share):
     """Share out by weight and cut off, again and again."""
     names = sorted(sizes, key=lambda name: (name is None, name or ""))
