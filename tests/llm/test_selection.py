@@ -61,6 +61,14 @@ def test_quality_measures(spark, documents):
     assert "Python" not in judged._jdf.queryExecution().toString()
 
 
+def test_stop_words_count_only_in_their_languages(spark):
+    text = " ".join(f"слово{i}" for i in range(60))
+    langs = ["ru", "en", "en-GB", "DE", "pl", None]
+    docs = spark.createDataFrame([(i, text, lang) for i, lang in enumerate(langs)], "doc_id long, text string, lang string")
+    assert {row.lang for row in judge(docs).filter("kept").collect()} == {"ru", "pl", None}
+    assert judge(docs.drop("lang")).filter("kept").count() == 0
+
+
 RULES = [("org", "/", "allow"), ("bad.example.com", "/", "block"), ("example.com", "/ok", "allow"), ("example.com", "/", "block")]
 
 
