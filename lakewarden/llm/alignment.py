@@ -36,7 +36,7 @@ SPACE = "▁"  # stands for a space in SentencePiece models
 
 # A link is the id of A times 2**20 plus the id of B; larger vocabularies are refused.
 ID_BITS = 20
-REMEMBERED_WINDOWS = 400_000  # about 150 MB in each worker
+REMEMBERED = 250_000  # windows, and words of each side, that a worker remembers before it starts over: about 200 MB
 OF_B = np.uint32(1 << 31)  # marks the ids of B where those of both sides stand together
 LARGE_GROUP = 4096  # possible links in a group from which on its tokens are counted first
 FREQUENT_LINKS = 1 << 18  # links whose counts are broadcast: 4 MB
@@ -185,7 +185,7 @@ class PieceEncoder:
         return [array("I", ids).tobytes() for ids in self.model.encode(texts, num_threads=1)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.words) > REMEMBERED_WINDOWS:
+        if len(self.words) > REMEMBERED:
             self.words.clear()
         split = [text.split(" ") if self.composes and SPACE not in text else [""] for text in texts]
         new = list({word for words in split for word in words if word not in self.words})
@@ -198,7 +198,7 @@ class Aligner:
     """Aligns texts under one pair of vocabularies."""
 
     def __init__(self, tokenizer: str, pieces: str):
-        self.encode_a = encoder(tokenizer).encode
+        self.encoder_a = encoder(tokenizer)
         encode_b = PieceEncoder(pieces)
         self.encode_b = encode_b.encode
         self.a, self.b = Side(byte_level_tokens(tokenizer)), Side(piece_tokens(encode_b.model))
@@ -216,8 +216,10 @@ class Aligner:
                 gc.enable()
 
     def _fitting(self, texts: list[str]) -> list[tuple | None]:
+        if len(self.encoder_a.pieces) > REMEMBERED:
+            self.encoder_a.pieces.clear()
         raw = [f" {text}".encode() for text in texts]
-        a = [np.frombuffer(ids, "<u4") for ids in self.encode_a([f" {text}" for text in texts])]
+        a = [np.frombuffer(ids, "<u4") for ids in self.encoder_a.encode([f" {text}" for text in texts])]
         b = [np.frombuffer(ids, "<u4") for ids in self.encode_b(texts)]
         # Windows need sides of the same length.
         fits = [
@@ -231,7 +233,7 @@ class Aligner:
 
     def _align(self, raw: list[bytes], a: list[np.ndarray], b: list[np.ndarray]) -> Iterator[tuple | None]:
         windows = self.windows
-        if len(windows) > REMEMBERED_WINDOWS or len(windows.links) > 8 * REMEMBERED_WINDOWS:
+        if len(windows) > REMEMBERED or len(windows.links) > 8 * REMEMBERED:
             windows.forget()
         n_a, n_b = [len(ids) for ids in a], [len(ids) for ids in b]
         a, b = np.concatenate(a), np.concatenate(b)
