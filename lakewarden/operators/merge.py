@@ -19,32 +19,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.operators.dedup import Order, survivors
-from lakewarden.sources.sinks import counted, observed_rows, write_table
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from lakewarden.sources.sinks import counted, observed_rows, stored, write_table
 
 
 def current_rows(
     spark: SparkSession, log_path: str, keys: Sequence[str], prefer: Sequence[Order], tie_break: Sequence[str]
 ) -> DataFrame | None:
     """The preferred row per key over the log (``None`` before the first merge)."""
-    log = _read(spark, log_path)
+    log = stored(spark, log_path)
     return None if log is None else survivors(log, keys, prefer, tie_break)
 
 
 def not_applied(spark: SparkSession, applied_path: str, landed: DataFrame, batch: str) -> DataFrame:
     """Rows of ``landed`` whose batch (the value of column ``batch``) isn't in the register."""
-    applied = _read(spark, applied_path)
+    applied = stored(spark, applied_path)
     if applied is None:
         return landed
     done = applied.select(F.col(batch).alias("_batch")).distinct()

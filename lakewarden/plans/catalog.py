@@ -27,7 +27,7 @@ from lakewarden.functions import timestamp_literal
 from lakewarden.plans.runs import run_history
 from lakewarden.session import new_run_dir, read_table
 from lakewarden.sources.files import EMPTY_MARK
-from lakewarden.sources.sinks import write_table
+from lakewarden.sources.sinks import stored, write_table
 
 TEXT_FIELDS = ["name", "description", "owner", "layer", "format", "location"]
 MAP_FIELDS = ["schema", "properties"]
@@ -188,12 +188,11 @@ def refresh_from_runs(catalog: DataFrame, runs: DataFrame) -> DataFrame:
     ).select(*CATALOG_COLUMNS)
 
 
-def register_change(rows: DataFrame, fields: Sequence[str], changed_at: datetime) -> DataFrame:
+def register_change(rows: DataFrame, fields: Sequence[str], changed_at: datetime, seq_base: int | None = None) -> DataFrame:
     """Turn rows of (dataset_id, <fields>) into ``register`` change-log rows, right before updates of the same moment."""
-    stamp = timestamp_literal(changed_at)
-    changes = update_change(rows, fields, changed_at)
+    changes = update_change(rows, fields, changed_at, seq_base)
     return changes.withColumns({
-        "seq": F.unix_micros(stamp) - 1, "action": F.lit("register"), "changed_fields": F.lit(None).cast("array<string>"),
+        "seq": F.col("seq") - 1, "action": F.lit("register"), "changed_fields": F.lit(None).cast("array<string>"),
     })
 
 
@@ -223,6 +222,33 @@ def append_changes(changes: DataFrame, log_path: str) -> None:
     write_table(changes.select(*[f.name for f in CHANGE_SCHEMA.fields]), log_path, mode="append")
 
 
+def update_records(rows: DataFrame, fields: Sequence[str], changed_at: datetime, log_path: str) -> None:
+    """Set ``fields`` of the records of ``rows`` (dataset_id, <fields>) and leave their other fields alone.
+
+    Datasets that the log doesn't hold yet are registered first, named by their id.
+    """
+    log = stored(rows.sparkSession, log_path)
+    top, new = 0, rows.select("dataset_id")
+    if log is not None:
+        top = log.agg(F.max("seq")).first()[0] or 0
+        new = new.join(log.filter("action = 'register'").select("dataset_id").distinct(), "dataset_id", "left_anti")
+    names = new.withColumn("name", F.col("dataset_id"))
+    changes = register_change(names, ["name"], changed_at, top + 2).unionByName(update_change(rows, fields, changed_at, top + 2))
+    append_changes(changes, log_path)
+
+
+def add_tag(datasets: DataFrame, tag: str, changed_at: datetime, log_path: str) -> None:
+    """Add ``tag`` to the record of every one of ``datasets`` (dataset_id) that lacks it."""
+    log = stored(datasets.sparkSession, log_path)
+    ids = datasets.select("dataset_id").distinct()
+    tags = ids.withColumn("tags", F.array().cast("array<string>"))
+    if log is not None:
+        known = replay_catalog(log).select("dataset_id", "tags")
+        tags = ids.join(known, "dataset_id", "left").withColumn("tags", F.coalesce("tags", F.array().cast("array<string>")))
+    lacking = tags.filter(~F.array_contains("tags", tag)).withColumn("tags", F.array_append("tags", F.lit(tag)))
+    update_records(lacking, ["tags"], changed_at, log_path)
+
+
 # ----------------------------------------------------------------- jobs
 
 

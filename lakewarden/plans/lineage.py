@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.operators.graph import connected_components, strongly_connected, walk, walk_both
+from lakewarden.operators.reach import reach_by_hops
 from lakewarden.session import new_run_dir, read_table
-from lakewarden.sources.sinks import write_table
+from lakewarden.sources.sinks import stored, write_table
 
 NODE_COLUMNS = ["graph_name", "entity_id", "entity_type", "name", "asset_type", "properties", "created_at", "seq"]
 EDGE_COLUMNS = ["graph_name", "source_id", "target_id", "relationship_type", "created_at", "metadata"]
@@ -98,7 +99,16 @@ def edges_from_runs(run_events: DataFrame, graph_name: str = DEFAULT_GRAPH) -> D
 
 
 def append_edges(new_edges: DataFrame, existing: DataFrame, log_path: str) -> None:
-    """Append edges to an edge log, numbering them after the highest recorded seq."""
+    """Append edges of run starts to an edge log, numbering them after the highest recorded seq.
+
+    Starts whose edge is in the log already are left out, so a job can be repeated.
+    """
+    log = stored(new_edges.sparkSession, log_path)
+    if log is not None:
+        existing = existing.select("seq").union(log.select("seq"))
+        start = lambda df: [df[c] for c in ("graph_name", "source_id", "target_id", "created_at")] + [df["metadata"]["execution_id"]]
+        same = [a.eqNullSafe(b) for a, b in zip(start(new_edges), start(log))]
+        new_edges = new_edges.join(log, same, "left_anti")
     top = existing.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("_top"))
     numbered = new_edges.crossJoin(top).withColumn("seq", F.col("_top") + F.col("_event_seq"))
     write_table(numbered.select("seq", *EDGE_COLUMNS), log_path, mode="append")
@@ -132,6 +142,18 @@ def impact(nodes: DataFrame, edges: DataFrame, asset_type: str = "stage", graph_
     return walk_both(e, cur, both, -1)
 
 
+def walk_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """For every registered entity, how many entities it reaches in exactly so many hops, upstream and downstream."""
+    graph = lambda direction: F.struct(F.lit(direction).alias("direction"), "graph_name").alias("graph")
+    ends = {"upstream": ("target_id", "source_id"), "downstream": ("source_id", "target_id")}
+    entities = [nodes.select(graph(d), F.col("entity_id").alias("node")) for d in ends]
+    steps = [edges.select(graph(d), F.col(near).alias("near"), F.col(far).alias("far")) for d, (near, far) in ends.items()]
+    found = reach_by_hops(entities[0].union(entities[1]), steps[0].union(steps[1]))
+    return found.select(
+        "graph.graph_name", F.col("node").alias("root_id"), "graph.direction", "hops", F.col("reached").alias("num_entities")
+    )
+
+
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Undirected connected components of every graph, registered nodes and edge endpoints alike."""
     return connected_components(registered_ids(nodes), edges.select("graph_name", "source_id", "target_id"))
@@ -176,10 +198,13 @@ def lineage_export_job(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
-def lineage_from_runs_job(spark: SparkSession, root: str) -> DataFrame:
-    """Append an edge for every run start with a source and target to a lineage edge log."""
+def lineage_from_runs_job(spark: SparkSession, root: str, edge_log: str | None = None) -> DataFrame:
+    """Append an edge for every run start with a source and target to the edge log at ``edge_log`` and return the log.
+
+    Without a log, this run gets one of its own.
+    """
     new = edges_from_runs(read_table(spark, root, "run_events"))
-    out = new_run_dir(spark, "lineage_edge_log")
+    out = edge_log or new_run_dir(spark, "lineage_edge_log")
     append_edges(new, read_table(spark, root, "lineage_edges"), out)
     return spark.read.parquet(out).select(*EDGE_COLUMNS)
 
@@ -211,3 +236,9 @@ def lineage_components_query(spark: SparkSession, root: str) -> DataFrame:
 def lineage_cycles_query(spark: SparkSession, root: str) -> DataFrame:
     """Entities on directed cycles in every graph."""
     return cycles(read_table(spark, root, "lineage_edges"))
+
+
+def lineage_walk_depth_query(spark: SparkSession, root: str) -> DataFrame:
+    """How deep and wide lineage is around every entity."""
+    nodes, edges = _tables(spark, root)
+    return walk_depths(nodes, edges)

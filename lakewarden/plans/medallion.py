@@ -53,6 +53,7 @@ class DailyRun:
     day: str
     run_time: datetime
     written: dict[str, int] = field(default_factory=dict)
+    schemas: dict[str, dict[str, str]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         start = int(self.run_time.timestamp() * 1_000_000) * 1000
@@ -82,6 +83,7 @@ class DailyRun:
     def write_day(self, df: DataFrame, layer: str, name: str) -> int:
         """Replace this day's partition of a layer table; returns the rows written."""
         df, rows = counted(df.withColumn(DAY_COLUMN, F.lit(self.day).cast("date")), name)
+        self.schemas[f"{layer}_{name}"] = {column.name: column.dataType.simpleString() for column in df.schema.fields}
         replace_partitions(df, self.table(layer, name), [DAY_COLUMN])
         n = observed_rows(rows)
         self.written[f"{layer}_{name}"] = n
@@ -130,7 +132,7 @@ def _register(run: DailyRun, scores: dict[str, float]) -> None:
             "seq": run.seq(), "dataset_id": key, "action": "register", "name": key,
             "description": f"{layer} table {name}", "owner": "data-platform", "layer": layer, "format": "parquet",
             "location": run.table(layer, name), "tags": [layer], "quality_score": scores.get(key),
-            "record_count": count,
+            "record_count": count, "schema": run.schemas[key],
         })
     df = run.spark.createDataFrame(
         [tuple(r.get(f.name) for f in CHANGE_SCHEMA.fields) for r in rows], CHANGE_SCHEMA

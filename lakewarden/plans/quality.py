@@ -14,9 +14,9 @@ from lakewarden.operators import checks as C
 from lakewarden.operators.drift import null_rate_drift, volume_drift
 from lakewarden.operators.profile import profile_columns, profile_distinct, profile_table
 from lakewarden.plans import refine
-from lakewarden.plans.catalog import append_changes, register_change, update_change
+from lakewarden.plans.catalog import update_records
 from lakewarden.session import new_run_dir, read_table
-from lakewarden.sources.sinks import write_table
+from lakewarden.sources.sinks import record_run, stored, write_table
 
 # Expected columns of landed sales for the schema check; 'channel' and the
 # differently cased 'Amount' are absent from the table.
@@ -131,12 +131,15 @@ def transaction_suite() -> list[C.Check]:
     ]
 
 
-def quality_suite_one_pass_job(spark: SparkSession, root: str) -> DataFrame:
-    """Run the mixed transaction suite in one scan and append its rows to a results table."""
+def quality_suite_one_pass_job(
+    spark: SparkSession, root: str, table: str | None = None, run_time: datetime = refine.DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Run the mixed transaction suite in one scan and append its rows to the results table at ``table``.
+
+    Without a table, this run gets one of its own.
+    """
     results = C.run_checks(read_table(spark, root, "raw_transactions"), "raw_transactions", transaction_suite())
-    target = new_run_dir(spark, "quality_results")
-    write_table(results, target, mode="append")
-    return spark.read.parquet(target)
+    return record_run(results, table or new_run_dir(spark, "quality_results"), run_time.isoformat())
 
 
 # --------------------------------------------------------------- scores
@@ -159,22 +162,24 @@ def suite_results(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _record_scores(scores: DataFrame, run_time: datetime, log_path: str) -> None:
-    """Put scores (dataset_id, quality_score) on catalog records; the log of the run registers its datasets first."""
-    names = scores.select("dataset_id", F.col("dataset_id").alias("name"))
-    append_changes(register_change(names, ["name"], run_time), log_path)
-    append_changes(update_change(scores, ["quality_score"], run_time), log_path)
-
+def quality_score_job(
+    spark: SparkSession,
+    root: str,
+    run_time: datetime = refine.DEFAULT_RUN_TIME,
+    results_table: str | None = None,
+    catalog_log: str | None = None,
+) -> DataFrame:
+    """Score each silver table, append the check rows to a results table and put the scores on the catalog records.
 
-def quality_score_job(spark: SparkSession, root: str, run_time: datetime = refine.DEFAULT_RUN_TIME) -> DataFrame:
-    """Score each silver table, append the check rows to a results table and the scores to the catalog log."""
+    Without a results table or catalog log, this run gets one of its own.
+    """
     run_dir = new_run_dir(spark, "quality_score")
-    write_table(suite_results(silver_tables(spark, root)), f"{run_dir}/quality_results", mode="append")
-    results = spark.read.parquet(f"{run_dir}/quality_results")
-    scores = C.score_results(results)
+    results = suite_results(silver_tables(spark, root))
+    scores = C.score_results(record_run(results, results_table or f"{run_dir}/quality_results", run_time.isoformat()))
     write_table(scores, f"{run_dir}/scores")
     scores = spark.read.parquet(f"{run_dir}/scores")
-    _record_scores(scores.select(F.col("dataset_name").alias("dataset_id"), "quality_score"), run_time, f"{run_dir}/catalog_changes")
+    named = scores.select(F.col("dataset_name").alias("dataset_id"), "quality_score")
+    update_records(named, ["quality_score"], run_time, catalog_log or f"{run_dir}/catalog_changes")
     return scores.select("dataset_name", "checks_run", "checks_passed", "quality_score", "passed")
 
 
@@ -204,7 +209,9 @@ def quality_trend(bronze_sales: DataFrame) -> DataFrame:
     )
 
 
-def quality_trend_job(spark: SparkSession, root: str, run_time: datetime = refine.DEFAULT_RUN_TIME) -> DataFrame:
+def quality_trend_job(
+    spark: SparkSession, root: str, run_time: datetime = refine.DEFAULT_RUN_TIME, catalog_log: str | None = None
+) -> DataFrame:
     """Write the daily quality trend of landed sales and put the latest score on the catalog record."""
     run_dir = new_run_dir(spark, "quality_trend")
     write_table(quality_trend(read_table(spark, root, "raw_sales")), f"{run_dir}/trend")
@@ -212,10 +219,40 @@ def quality_trend_job(spark: SparkSession, root: str, run_time: datetime = refin
     latest = trend.orderBy(F.desc("landing_day")).limit(1).select(
         F.lit("raw_sales").alias("dataset_id"), "quality_score"
     )
-    _record_scores(latest, run_time, f"{run_dir}/catalog_changes")
+    update_records(latest, ["quality_score"], run_time, catalog_log or f"{run_dir}/catalog_changes")
     return trend
 
 
+def landing_suite(df: DataFrame) -> list[C.Check]:
+    """Schema, NULLs of every column and repeats of the first column: what each day's landed rows are checked for."""
+    return [C.SchemaCheck(tuple(df.columns)), *[C.NotNull(c) for c in df.columns], C.Unique((df.columns[0],))]
+
+
+def record_landing_checks(landed: DataFrame, dataset_name: str, table: str) -> None:
+    """Append the results of every daily quality run over a landed table to a results table.
+
+    A run takes place at 04:00 UTC and checks the rows that landed the day
+    before. All missing runs are worked out in one pass; those that the table
+    holds already are left alone, so a repeated run leaves one copy.
+    """
+    days = landed.withColumn("_day", utc_day("landed_at"))
+    results = C.run_checks(days, dataset_name, landing_suite(landed), by=["_day"])
+    at_four = (F.unix_date("_day") + 1).cast("long") * 86_400 + 4 * 3600
+    results = results.select(F.timestamp_seconds(at_four).alias("run_time"), *C.RESULT_COLUMNS)
+    history = stored(landed.sparkSession, table)
+    if history is not None:
+        results = results.join(history.select("run_time", "dataset_name").distinct(), ["run_time", "dataset_name"], "left_anti")
+    write_table(results, table, mode="append")
+
+
+def quality_results_history_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Bring the quality results of all landed tables up to date and return their whole history."""
+    table = table or new_run_dir(spark, "quality_history")
+    for name in ("raw_sales", "raw_customers", "raw_transactions"):
+        record_landing_checks(read_table(spark, root, name), name, table)
+    return spark.read.parquet(table).select("run_time", *C.RESULT_COLUMNS)
+
+
 # ------------------------------------------------------------ freshness
 
 

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WRITE_MODES = ("overwrite", "append")
+RUN_COLUMN = "_run"
 
 
 def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
@@ -53,6 +55,27 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fm
     )
 
 
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def record_run(rows: DataFrame, path: str, run: str) -> DataFrame:
+    """Append the rows of one run to a lasting table and return the run as stored.
+
+    The table is partitioned by run. A run that it holds already stays as it is,
+    so repeating one adds nothing.
+    """
+    spark, schema = rows.sparkSession, T.StructType([*rows.schema.fields, T.StructField(RUN_COLUMN, T.StringType())])
+    of_run = lambda: spark.read.schema(schema).parquet(path).filter(F.col(RUN_COLUMN) == run).drop(RUN_COLUMN)
+    if stored(spark, path) is None or of_run().isEmpty():
+        write_table(rows.withColumn(RUN_COLUMN, F.lit(run)), path, mode="append", partition_by=[RUN_COLUMN])
+    return of_run()
+
+
 def type_conflicts(existing: T.StructType, incoming: T.StructType) -> list[str]:
     """Columns present in both schemas whose types differ (names compare case-insensitively)."""
     have = {f.name.lower(): f.dataType for f in existing.fields}

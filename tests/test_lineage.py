@@ -98,6 +98,54 @@ def _real_graph(spark, root):
     return nodes, edges, info, assets, e
 
 
+@pytest.mark.parametrize("root_name", ["odd", "sf001"])
+def test_impact_matches_brute_force(spark, request, root_name):
+    nodes, edges, info, assets, e = _real_graph(spark, request.getfixturevalue(root_name))
+    found = lineage.impact(nodes, edges)
+    columns = ["root_id", "entity_id", "via_id", "relationship_type", "hops", "entity_type", "name"]
+    for direction in ("upstream", "downstream"):
+        rows = found.filter(F.col("direction") == direction).select(*columns)
+        assert spark_rows(rows) == brute_walk(info, e, assets["stage"], direction, -1)
+
+
+def brute_depths(nodes, edges):
+    """Entities by fewest hops around every registered entity, one root at a time."""
+    out = []
+    known = {(n.graph_name, n.entity_id) for n in nodes}
+    for direction in ("upstream", "downstream"):
+        after = defaultdict(set)
+        for edge in edges:
+            near, far = (edge.graph_name, edge.source_id), (edge.graph_name, edge.target_id)
+            if near in known and far in known:
+                after[near if direction == "downstream" else far].add(far if direction == "downstream" else near)
+        for root in known:
+            seen, level, hops = {root}, {root}, 0
+            while level := {far for near in level for far in after[near]} - seen:
+                seen |= level
+                hops += 1
+                out.append((*root, direction, hops, len(level)))
+    return Counter(out)
+
+
+@pytest.mark.parametrize("root_name", ["odd", "sf001", "sf01"])
+def test_walk_depths_match_brute_force(spark, request, root_name):
+    nodes, edges = lineage._tables(spark, request.getfixturevalue(root_name))
+    found = spark_rows(lineage.walk_depths(nodes, edges))
+    assert found == brute_depths(nodes.collect(), edges.collect())
+    totals = {d: Counter() for d in ("upstream", "downstream")}
+    for graph, _, direction, hops, entities in found:
+        totals[direction][graph, hops] += entities
+    assert totals["upstream"] == totals["downstream"]
+
+
+def test_walk_depths_without_edges_and_on_many_cycles(spark):
+    nodes, edges = make_graph(spark, ["a", "b"], [("a", "a"), ("a", "x")])
+    assert lineage.walk_depths(nodes, edges).count() == 0
+    leaves = [f"n{i:03}" for i in range(150)]
+    nodes, edges = make_graph(spark, ["hub", *leaves], [pair for leaf in leaves for pair in (("hub", leaf), (leaf, "hub"))] * 2)
+    assert spark_rows(lineage.walk_depths(nodes, edges)) == brute_depths(nodes.collect(), edges.collect())
+
+
 @pytest.mark.parametrize("root_name", ["odd", "sf001", "sf01"])
 def test_walks_match_brute_force(spark, request, root_name):
     root = request.getfixturevalue(root_name)
