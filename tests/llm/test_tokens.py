@@ -138,6 +138,30 @@ def test_conversations_round_trip(spark, vocabulary):
     assert formatted_conversations(turns.limit(0), vocabulary).count() == 0
 
 
+def test_every_turn_attends_to_its_whole_conversation(spark, vocabulary):
+    # Made up: conversations that part after any of 60 turns, copies of them, and a few that share nothing.
+    said = [("assistant" if i % 2 else "user", f"turn {i}") for i in range(60)]
+    made = {i: said[: 60 - i // 2] + [("user", f"own {i}")] * (i % 3) for i in range(100)} | {1000 + i: [("user", str(i))] for i in range(30)}
+    rows = [(conv, turn, role, text, "x", 0) for conv, turns in made.items() for turn, (role, text) in enumerate(turns)]
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, path string, segment int").repartition(3)
+    trees = token_trees(table, vocabulary)
+    nodes = sorted(trees.tokens.collect(), key=lambda row: row.start)
+    distinct = {tuple(turns[: i + 1]) for turns in made.values() for i in range(len(turns))}
+    assert len(nodes) == len(distinct)
+    assert [row.start for row in nodes] == np.cumsum([0] + [row.length for row in nodes])[:-1].tolist()
+    assert trees.segments.select("segment").distinct().count() > 1
+    layout = np.concatenate([np.frombuffer(row.ids, "<u4") for row in nodes])
+    tokenizer = Tokenizer.from_file(vocabulary)
+    read = lambda intervals: tokenizer.decode(np.concatenate([layout[start:end] for start, end in intervals]).tolist())
+    spell = lambda turns: "".join(f"{header(role)}{escape(text)}</turn>\n" for role, text in turns)
+    assert {row.conv_id: read(row.attends) for row in trees.conversations.collect()} == {conv: spell(turns) for conv, turns in made.items()}
+    assert {read(row.attends) for row in nodes} == {spell(turns) for turns in distinct}
+    for row in nodes:
+        assert row.position == sum(end - start for start, end in row.attends[:-1])
+        assert row.attends[-1] == (row.start, row.start + row.length)
+    assert {row.conv_id: row.n_turns for row in formatted_conversations(table, vocabulary).collect()} == {c: len(t) for c, t in made.items()}
+
+
 def test_id_order_holds_over_partitions_and_splits_a_hot_id(spark):
     ids = [None, None, -5, *range(0, 400, 3), *[77] * 600, 2**63 - 1]
     rows = spark.createDataFrame([(i, "x" * (n % 50)) for n, i in enumerate(ids)], "doc_id long, text string")
