@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,6 +22,22 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """Put all columns of ``docs`` but those ``used`` into a single one, ``others``.
+
+    An operator can then add columns of its own, whatever the caller's are
+    called. Also returns a function that brings a result back to the columns of
+    ``docs``, in their order, followed by columns to add.
+    """
+    rest = {name: f"c{i}" for i, name in enumerate(docs.columns) if name not in used}
+    held = F.struct(*[F.col(f"`{name}`").alias(short) for name, short in rest.items()]) if rest else F.lit(0)
+
+    def restore(df: DataFrame, *added: str) -> DataFrame:
+        return df.select(*[F.col("others")[rest[name]].alias(name) if name in rest else name for name in docs.columns], *added)
+
+    return docs.select(*used, held.alias("others")), restore
+
+
 def running_start(df: DataFrame, key: str, part: str, order: list[Column | str], value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of the same ``key``.
 

@@ -1,10 +1,11 @@
 """Token ids on disk as compressed byte or bit planes, with an index of chunks.
 
 Documents are sorted by id and cut into chunks of whole documents. The ids of
-a chunk are laid out in blocks of a fixed number of 32-bit ids; each block is
+a chunk are cut into blocks of a fixed number of 32-bit ids; each block is
 transposed, so that all lowest bytes (or bits) stand together, then all second
-ones, and so on. Every plane is compressed with zstandard on its own: high
-planes are nearly constant and all but vanish.
+ones, and so on. Every plane of a block is compressed with zstandard on its
+own: high planes are nearly constant and all but vanish, and any block can be
+read without the others.
 
 A store is a folder with two Parquet tables, so any file system that Spark
 reaches can hold it and a write is committed as a whole:
@@ -30,7 +31,7 @@ from pyspark.sql.window import Window
 from lakewarden.llm.text import encoder, slices
 from lakewarden.session import new_run_dir, read_table
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 19
 REMEMBERED_TOKENS = 1_000_000  # about 100 MB in each worker, which holds little else here
 CHUNKS = "shard int, chunk int, doc_ids array<bigint>, lengths array<bigint>, planes array<binary>"
@@ -38,26 +39,31 @@ DOCUMENTS = "shard int, chunk int, doc_id bigint, offset bigint, n_tokens bigint
 
 
 def to_planes(ids: np.ndarray, bits: bool = False, block: int = BLOCK_IDS) -> list[bytes]:
-    """Transpose blocks of 32-bit ids into 4 byte planes or 32 bit planes and compress each."""
-    padded = np.zeros(-(-len(ids) // block) * block, "<u4")
-    padded[: len(ids)] = ids
-    cells = padded.view(np.uint8).reshape(-1, block, 4)
-    if bits:
-        cells = np.unpackbits(cells, axis=2, bitorder="little")
-    compress = zstandard.ZstdCompressor(level=1).compress
-    planes = (np.ascontiguousarray(cells[:, :, i]) for i in range(cells.shape[2]))
-    return [compress((np.packbits(plane) if bits else plane).tobytes()) for plane in planes]
+    """Transpose blocks of 32-bit ids into 4 byte planes or 32 bit planes each and compress every plane; the last block may be shorter."""
+    compress, planes = zstandard.ZstdCompressor(level=1).compress, []
+    for begin in range(0, len(ids), block):
+        cells = np.ascontiguousarray(ids[begin : begin + block], "<u4").view(np.uint8).reshape(-1, 4)
+        if bits:
+            cells = np.packbits(np.unpackbits(cells, axis=1, bitorder="little"), axis=0)
+        planes += [compress(plane.tobytes()) for plane in cells.T]
+    return planes
+
+
+def block_ids(planes: list[bytes], count: int) -> np.ndarray:
+    """The ``count`` ids of one block; the number of its planes tells their kind."""
+    expand = zstandard.ZstdDecompressor().decompress
+    cells = np.stack([np.frombuffer(expand(plane), np.uint8) for plane in planes], axis=1)
+    if len(planes) == 32:
+        cells = np.packbits(np.unpackbits(cells, axis=0, count=count), axis=1, bitorder="little")
+    return np.ascontiguousarray(cells).view("<u4").ravel()
 
 
 def from_planes(planes: list[bytes], count: int, block: int = BLOCK_IDS) -> np.ndarray:
-    """The first ``count`` ids of what :func:`to_planes` made; the number of planes tells their kind."""
-    expand = zstandard.ZstdDecompressor().decompress
-    flat = [np.frombuffer(expand(plane), np.uint8) for plane in planes]
-    if len(flat) == 32:
-        cells = np.packbits(np.stack([np.unpackbits(plane) for plane in flat], axis=1), axis=1, bitorder="little")
-    else:
-        cells = np.stack(flat, axis=1)
-    return np.ascontiguousarray(cells).view("<u4").ravel()[:count]
+    """All ``count`` ids of what :func:`to_planes` made."""
+    blocks = -(-count // block)
+    width = len(planes) // max(blocks, 1)
+    found = [block_ids(planes[i * width : (i + 1) * width], min(block, count - i * block)) for i in range(blocks)]
+    return np.concatenate(found) if found else np.zeros(0, "<u4")
 
 
 def _passed(bounds: list[int], passes: Callable[[Column], Column]) -> Column:

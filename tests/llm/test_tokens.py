@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from lakewarden.llm.chat import escape, formatted_conversations, header, parse, token_trees, unescape
 from lakewarden.llm.packing import fullest, pack_documents, plan_sequences
 from lakewarden.llm.text import Encoder
-from lakewarden.llm.token_store import from_planes, in_id_order, read_tokens, to_planes, write_tokens
+from lakewarden.llm.token_store import block_ids, from_planes, in_id_order, read_tokens, to_planes, write_tokens
 
 ROWS = [
     (3, "it's  a text\n\nwith gaps "), (1, None), (2, ""), (9, "<|endoftext|> is text here"), (7, "word " * 300), (7, "word " * 300),
@@ -37,12 +37,21 @@ def test_encoder_agrees_with_the_library(vocabulary, library):
 
 
 @pytest.mark.parametrize("bits", [False, True])
-@pytest.mark.parametrize("count", [0, 1, 4096, 5000])
+@pytest.mark.parametrize("count", [0, 1, 4096, 5000, 1 << 16, 70_001])
 def test_planes_round_trip(bits, count):
     ids = np.random.default_rng(0).integers(0, 1 << 32, count, dtype=np.uint32)
     assert (from_planes(to_planes(ids, bits), count) == ids).all()
 
 
+@pytest.mark.parametrize("bits, width", [(False, 4), (True, 32)])
+def test_a_block_is_read_without_its_neighbours(bits, width):
+    ids = np.random.default_rng(1).integers(0, 1 << 32, 1000, dtype=np.uint32)
+    planes = to_planes(ids, bits, block=300)
+    assert len(planes) == 4 * width and (from_planes(planes, 1000, block=300) == ids).all()
+    assert (block_ids(planes[width : 2 * width], 300) == ids[300:600]).all()
+    assert (block_ids(planes[3 * width :], 100) == ids[900:]).all()
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_token_store(documents, vocabulary, library, tmp_path, spark, bits):
     write_tokens(documents(ROWS), str(tmp_path / "store"), vocabulary, end_id=2, bits=bits)
