@@ -20,7 +20,9 @@ from lakewarden.session import new_run_dir, read_table
 from lakewarden.sources.files import SALES_SCHEMA, stamp_ingestion
 from lakewarden.sources.sinks import counted, observed_rows, replace_partitions, type_conflicts, write_table
 
-MANIFEST_SCHEMA = "batch_id string, src_file string, state string"
+MANIFEST_SCHEMA = "batch_id string, src_file string, landed_at timestamp, state string"
+# How far before the newest loaded file a load looks for files that turned up late.
+LOOK_BACK = timedelta(days=1)
 BATCH_COLUMN = "_ingestion_id"
 RERUN_DAY = "2026-02-10"
 SCHEMA_SPLIT = datetime.fromisoformat("2026-02-15T00:00:00+00:00")
@@ -38,8 +40,11 @@ def _read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_batch(landing: DataFrame, manifest: DataFrame, batch_id: str, bronze_path: str, run_time: datetime, source_name: str) -> None:
-    files = manifest.filter((F.col("batch_id") == batch_id) & (F.col("state") == "pending")).select("src_file")
-    rows = landing.join(files, "src_file", "left_semi").select(*SALES_COLUMNS)
+    files = manifest.filter((F.col("batch_id") == batch_id) & (F.col("state") == "pending"))
+    bounds = files.agg(F.min("landed_at"), F.max("landed_at")).first()
+    # The range prunes the scan to what landed with the batch.
+    near = landing.filter(F.col("landed_at").between(*[timestamp_literal(at.astimezone(timezone.utc)) for at in bounds]))
+    rows = near.join(files.select("src_file"), "src_file", "left_semi").select(*SALES_COLUMNS)
     stamped = stamp_ingestion(rows, run_time, source_name, batch_id)
     replace_partitions(stamped, bronze_path, [BATCH_COLUMN])
 
@@ -60,6 +65,7 @@ def incremental_load(
     run_time: datetime | None = None,
     source_name: str = "sales",
     stop_before_commit: bool = False,
+    look_back: timedelta | None = LOOK_BACK,
 ) -> int:
     """Append every delivered file available at ``clock`` and not yet loaded, as batch ``batch_id``.
 
@@ -75,6 +81,10 @@ def incremental_load(
     A stop anywhere leaves either nothing, or a pending batch that the next
     run completes, so no file is ever loaded twice or skipped. Returns the
     number of files in the new batch.
+
+    The manifest also keeps when each file landed. Only rows that landed after
+    the newest loaded file are scanned, and those up to ``look_back`` before it;
+    with None, the whole landing table is searched for files left behind.
     """
     run_time = run_time or clock
     manifest = _read_manifest(spark, manifest_path)
@@ -89,9 +99,13 @@ def incremental_load(
 
     manifest = _read_manifest(spark, manifest_path)
     available = landing.filter(F.col("landed_at") <= timestamp_literal(clock))
-    new_files = available.select("src_file").distinct().join(manifest.select("src_file"), "src_file", "left_anti")
+    newest = manifest.agg(F.max("landed_at")).first()[0]
+    if newest is not None and look_back is not None:
+        available = available.filter(F.col("landed_at") >= timestamp_literal(newest.astimezone(timezone.utc) - look_back))
+    files = available.groupBy("src_file").agg(F.min("landed_at").alias("landed_at"))
+    new_files = files.join(manifest.select("src_file"), "src_file", "left_anti")
     pending, recorded = counted(
-        new_files.select(F.lit(batch_id).alias("batch_id"), "src_file", F.lit("pending").alias("state")), "pending"
+        new_files.select(F.lit(batch_id).alias("batch_id"), "src_file", "landed_at", F.lit("pending").alias("state")), "pending"
     )
     write_table(pending, manifest_path, mode="append")
     count = observed_rows(recorded)

@@ -1,5 +1,6 @@
 """Late files, stopped loads, emptied days and unusual loads, on small made-up tables."""
 
+import re
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 from lakewarden.functions import parse_whole_number
 from lakewarden.operators.checks import SchemaCheck, run_checks
 from lakewarden.plans.anomalies import learn_and_flag
+from lakewarden.plans import bronze
 from lakewarden.plans.bronze import incremental_load, load_days, read_bronze_by_day
-from lakewarden.plans.catalog import replay_catalog
-from lakewarden.plans.quality import _record_scores
+from lakewarden.plans.catalog import replay_catalog, update_records
 from lakewarden.sources.files import SALES_SCHEMA
 from lakewarden.streaming.sales_bronze import append_new_rows
 
@@ -41,6 +42,21 @@ def test_two_stops_under_one_batch_id_lose_no_file(spark, tmp_path):
     assert sorted(row.sales_id for row in spark.read.parquet(paths[0]).collect()) == [1, 2, 3]
 
 
+def test_a_load_scans_only_what_landed_since(spark, tmp_path, monkeypatch):
+    landed = str(tmp_path / "landed")
+    sales(spark, [(1, "a", 0), (2, "b", 10)]).write.parquet(landed)
+    paths, read = (str(tmp_path / "bronze"), str(tmp_path / "manifest")), lambda: spark.read.parquet(landed)
+    scans, write = [], bronze.replace_partitions
+    monkeypatch.setattr(bronze, "replace_partitions", lambda df, *to: (scans.append(df._jdf.queryExecution().toString()), write(df, *to)))
+    assert incremental_load(spark, read(), *paths, DAY + timedelta(days=10), "one") == 2
+    # One new file, one a little late, and one that only a full search finds.
+    sales(spark, [(3, "c", 20), (4, "d", 9), (5, "e", 2)]).write.mode("append").parquet(landed)
+    assert incremental_load(spark, read(), *paths, DAY + timedelta(days=20), "two") == 2
+    assert re.search(r"landed_at#\d+ >= 2026-01-10", scans[-1]) and "PushedFilters: [IsNotNull(landed_at)" in scans[-1]
+    assert incremental_load(spark, read(), *paths, DAY + timedelta(days=20), "three", look_back=None) == 1
+    assert sorted(row.sales_id for row in spark.read.parquet(paths[0]).collect()) == [1, 2, 3, 4, 5]
+
+
 def test_rerun_of_an_emptied_day_clears_it(spark, tmp_path):
     path = str(tmp_path / "bronze")
     landing = sales(spark, [(1, "a", 0), (2, "b", 1)])
@@ -71,6 +87,6 @@ def test_whole_numbers_end_with_the_text(spark):
 
 def test_scores_reach_the_catalog_record(spark, tmp_path):
     log = str(tmp_path / "changes")
-    _record_scores(spark.createDataFrame([("silver", 66.67)], "dataset_id string, quality_score double"), DAY, log)
+    update_records(spark.createDataFrame([("silver", 66.67)], "dataset_id string, quality_score double"), ["quality_score"], DAY, log)
     record = replay_catalog(spark.read.parquet(log)).select("dataset_id", "name", F.round("quality_score", 2)).first()
     assert tuple(record) == ("silver", "silver", 66.67)
