@@ -3,8 +3,9 @@
 A window is a fixed number of consecutive words. Two passes find the windows
 that occur twice or more:
 
-1. Every task counts windows in a count-min sketch; the sketches are merged.
-   Counts in the merged sketch are never too small. To keep it sparse, a window
+1. Every task counts windows in a count-min sketch; the sketches are merged in
+   a tree, slice by slice, so that no task holds more than a bounded number of
+   them. Counts in the merged sketch are never too small. To keep it sparse, a window
    is counted under its anchor, the smallest hash among the short runs of words
    inside it: equal windows have equal anchors, and neighbouring windows mostly
    share one.
@@ -23,6 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
 SLICE_CELLS = 1 << 20  # cells of the sketch that one task merges
 LARGEST_SKETCH = 1 << 29  # cells in each of the two rows: 128 MB of bits in all
+BRANCH_WORDS = 1 << 32  # words whose cells are merged at once; more are merged in branches
+BRANCHES_AT_ONCE = 32  # merged slices, of two bits a cell, that a task merges further
 GROUPS = 64  # least number of parts in which windows are grouped
 GROUP_WINDOWS = 1 << 22
 REMEMBERED_WORDS = 500_000  # words whose hashes a task remembers
@@ -110,12 +114,16 @@ def cells(anchors: np.ndarray, sketch: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed >> SHIFT & mask, (mixed & mask) + np.uint64(sketch)
 
 
-def merged_sketch(docs: DataFrame, size: int, sketch: int) -> np.ndarray:
-    """Bits of the cells that count two or more anchors, over all of ``docs`` (text)."""
+def merged_sketch(docs: DataFrame, size: int, sketch: int, branches: int = 1) -> np.ndarray:
+    """Bits of the cells that count two or more anchors, over all of ``docs`` (text).
+
+    The cells found by ``branches`` groups of tasks are merged apart from each
+    other, into bitmaps of fixed size; these are then merged in a tree.
+    """
     width = min(SLICE_CELLS, sketch)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
+        known, branch = WordHashes(), TaskContext.get().partitionId() % branches
         for batch in batches:
             texts, found = batch.column(0).to_pylist(), []
             for lo, hi in slices([text or "" for text in texts]):
@@ -128,24 +136,38 @@ def merged_sketch(docs: DataFrame, size: int, sketch: int) -> np.ndarray:
             part, cuts = np.unique(cell // np.uint64(width), return_index=True)
             bounds = [*cuts.tolist(), len(cell)]
             offset = (cell % np.uint64(width)).astype("<u4")
-            columns = [part.astype(np.int64), [], []]
+            columns = [part.astype(np.int64), np.full(len(part), branch), [], []]
             for lo, hi in zip(bounds, bounds[1:]):
-                again = times[lo:hi] > 1
-                columns[1].append(offset[lo:hi].tobytes())
-                columns[2].append(offset[lo:hi][again].tobytes())
-            types = [pa.int64(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["part", "found", "again"])
+                columns[2].append(offset[lo:hi].tobytes())
+                columns[3].append(offset[lo:hi][times[lo:hi] > 1].tobytes())
+            types = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["part", "branch", "found", "again"])
 
-    def merge(frame: pd.DataFrame) -> pd.DataFrame:
-        offsets = np.frombuffer(b"".join([*frame["found"], *frame["again"]]), "<u4")
-        bits = np.packbits(np.bincount(offsets, minlength=width) > 1, bitorder="little")
-        return pd.DataFrame({"part": [frame["part"].iloc[0]], "bits": [bits.tobytes()]})
+    def slice_of(frame: pd.DataFrame, found: np.ndarray, again: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"part": frame["part"].iloc[:1], "branch": frame["branch"].iloc[:1], "found": [found.tobytes()], "again": [again.tobytes()]})
 
-    parts = docs.select("text").mapInArrow(count, "part bigint, found binary, again binary")
+    def merge_cells(frame: pd.DataFrame) -> pd.DataFrame:
+        offsets = np.frombuffer(b"".join([*frame["found"], *frame["again"]]), "<u4")
+        times = np.bincount(offsets, minlength=width)
+        return slice_of(frame, np.packbits(times > 0, bitorder="little"), np.packbits(times > 1, bitorder="little"))
+
+    def merge_bitmaps(frame: pd.DataFrame) -> pd.DataFrame:
+        found, again = np.zeros(width // 8, np.uint8), np.zeros(width // 8, np.uint8)
+        for more, more_again in zip(frame["found"], frame["again"]):
+            more = np.frombuffer(more, np.uint8)
+            again |= np.frombuffer(more_again, np.uint8) | found & more
+            found |= more
+        return slice_of(frame, found, again)
+
+    packet = "part bigint, branch bigint, found binary, again binary"
+    parts = docs.select("text").mapInArrow(count, packet).groupBy("part", "branch").applyInPandas(merge_cells, packet)
+    while branches > 1:
+        branches = -(-branches // BRANCHES_AT_ONCE)
+        parts = parts.withColumn("branch", F.col("branch") % branches).groupBy("part", "branch").applyInPandas(merge_bitmaps, packet)
     merged = np.zeros(2 * sketch // 8, np.uint8)
     # Bounded by the size of the sketch, whatever the size of the corpus.
-    for row in parts.groupBy("part").applyInPandas(merge, "part bigint, bits binary").toLocalIterator():
-        merged[row["part"] * width // 8 :][: width // 8] = np.frombuffer(row["bits"], np.uint8)
+    for row in parts.select("part", "again").toLocalIterator():
+        merged[row["part"] * width // 8 :][: width // 8] = np.frombuffer(row["again"], np.uint8)
     return merged
 
 
@@ -159,7 +181,7 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     words = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // 6 + 1
     sketch = min(max(1 << (words // 2).bit_length(), 1 << 16), LARGEST_SKETCH)
     groups = max(GROUPS, -(-words // GROUP_WINDOWS))
-    bits = spark.sparkContext.broadcast(merged_sketch(docs, size, sketch))
+    bits = spark.sparkContext.broadcast(merged_sketch(docs, size, sketch, -(-words // BRANCH_WORDS)))
 
     def repeated(cell: np.ndarray) -> np.ndarray:
         return bits.value[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1 == 1

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 import xxhash
 
-from lakewarden.llm import simhash
+from lakewarden.llm import simhash, substrings
 from lakewarden.llm.components import connected_components
 from lakewarden.llm.lines import drop_shared_lines
 from lakewarden.llm.simhash import close_links, near_duplicates, one_of_each_group
@@ -34,19 +34,44 @@ def made_texts(seed):
     return [*rows, rows[3], (3, "another text under a known id"), (None, texts[5])]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_repeated_passages(documents, seed):
-    rows, size = made_texts(seed), 6
+def without_repeats(rows, size):
+    """What is left of each row, its number of words and how many went, by comparing all windows."""
     found = Counter()
     for _, text in rows:
         words = words_of(text)
         found.update(tuple(words[i : i + size]) for i in range(len(words) - size + 1))
-    expected = []
+    expected = Counter()
     for doc_id, text in rows:
         words = words_of(text)
         gone = {i + k for i in range(len(words) - size + 1) if found[tuple(words[i : i + size])] > 1 for k in range(size)}
-        expected.append((doc_id, " ".join(w for i, w in enumerate(words) if i not in gone), len(words), len(gone)))
-    assert Counter(map(tuple, drop_repeated_passages(documents(rows), size).collect())) == Counter(expected)
+        expected[doc_id, " ".join(w for i, w in enumerate(words) if i not in gone), len(words), len(gone)] += 1
+    return expected
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_repeated_passages(documents, seed):
+    rows, size = made_texts(seed), 6
+    assert Counter(map(tuple, drop_repeated_passages(documents(rows), size).collect())) == without_repeats(rows, size)
+
+
+@pytest.mark.parametrize("size", [9, 35])
+def test_repeated_passages_longer_than_their_anchors(documents, size):
+    """Passages just too short, just long enough and much longer, in texts of very different lengths."""
+    rng = random.Random(size)
+    fresh = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    passages = [fresh(n) for n in (size - 1, size, size + 1, 4 * size)]
+    rows = [(i, " ".join(fresh(rng.randrange(2 * size)) + rng.choice(passages) + fresh(rng.randrange(size)))) for i in range(30)]
+    rows += [(30, " ".join(fresh(60_000) + passages[1] + fresh(5))), (31, " ".join(passages[3] * 3)), (32, "same " * 3 * size), (33, None)]
+    expected = without_repeats(rows, size)
+    assert len({gone > 0 for *_, gone in expected}) == 2
+    assert Counter(map(tuple, drop_repeated_passages(documents(rows), size).collect())) == expected
+
+
+def test_a_sketch_is_the_same_however_it_is_merged(documents, monkeypatch):
+    monkeypatch.setattr(substrings, "BRANCHES_AT_ONCE", 2)
+    docs = documents(made_texts(3)).repartition(7)
+    whole, *others = (substrings.merged_sketch(docs, 6, 1 << 16, branches).tobytes() for branches in (1, 2, 5))
+    assert any(whole) and others == [whole, whole]
 
 
 def test_repeated_passages_of_an_empty_table(documents):
