@@ -1,4 +1,4 @@
-"""What follows from the state of one dataset for those downstream of it: failures, staleness and personal data.
+"""What the state of one dataset means for those downstream: failures, new schemas, staleness and personal data.
 
 Each report joins lineage with the run history or the catalog. Walks run for
 all starting points at once, as rounds of joins.
@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lakewarden.operators.graph import materialize_counted, walk
+from lakewarden.operators.graph import materialize, materialize_counted, walk
+from lakewarden.operators.ordered import last_before
+from lakewarden.operators.reach import reach_of_kind
 from lakewarden.plans.catalog import append_changes, replay_catalog, update_change
 from lakewarden.plans.lineage import DEFAULT_GRAPH, nodes_current
 from lakewarden.plans.privacy import PERSONAL_TAG
@@ -99,6 +101,48 @@ def untagged_personal_data(catalog: DataFrame, nodes: DataFrame, edges: DataFram
     )
 
 
+def schema_changes(changes: DataFrame) -> DataFrame:
+    """Which columns each catalog call added, removed or retyped.
+
+    A call counts if it sets the schema: a register, or an update after one that
+    names it. The first register of a dataset changes nothing. Returns seq,
+    dataset_id, changed_at, column_name, change_type, old_type and new_type.
+    """
+    registers = F.col("action") == "register"
+    first = changes.filter(registers).groupBy("dataset_id").agg(F.min("seq").alias("_first"))
+    names_it = (F.col("action") == "update") & F.coalesce(F.array_contains("changed_fields", "schema"), F.lit(False))
+    empty = F.create_map().cast("map<string,string>")
+    calls = changes.filter(registers | names_it).join(first, "dataset_id").filter("seq >= _first").select(
+        "seq", "dataset_id", "changed_at", F.coalesce("schema", empty).alias("new")
+    )
+    # Before a dataset's first call there is no schema, and so nothing to compare.
+    compared = last_before(calls, "dataset_id", "seq", F.col("new"), "old").filter("old IS NOT NULL")
+    each = compared.select("*", F.explode(F.array_union(F.map_keys("old"), F.map_keys("new"))).alias("column_name"))
+    had, has = F.map_contains_key("old", F.col("column_name")), F.map_contains_key("new", F.col("column_name"))
+    old_type, new_type = F.col("old")[F.col("column_name")], F.col("new")[F.col("column_name")]
+    change = F.when(~had, "added").when(~has, "removed").when(~old_type.eqNullSafe(new_type), "retyped")
+    return each.select(
+        "seq", "dataset_id", "changed_at", "column_name", change.alias("change_type"), old_type.alias("old_type"), new_type.alias("new_type")
+    ).filter("change_type IS NOT NULL")
+
+
+def schema_change_impact(changes: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every schema change with num_downstream, the number of registered datasets that it can break."""
+    found = materialize(schema_changes(changes), "schema-changes")
+    here = F.lit(DEFAULT_GRAPH).alias("graph")
+    registered = nodes.select(here, F.col("entity_id").alias("node"), "entity_type")
+    # A changed dataset need not be registered, but walks lead through registered entities only.
+    starts = registered.select("graph", "node").unionByName(found.select(here, F.col("dataset_id").alias("node")))
+    steps = edges.select(here, F.col("source_id").alias("near"), F.col("target_id").alias("far")).join(
+        registered.select(F.col("node").alias("far")), "far", "left_semi"
+    )
+    reached = reach_of_kind(starts, steps, registered.filter("entity_type = 'dataset'")).select(F.col("node").alias("dataset_id"), "reached")
+    return found.join(reached, "dataset_id", "left").select(
+        "seq", "dataset_id", "changed_at", "column_name", "change_type", "old_type", "new_type",
+        F.coalesce("reached", F.lit(0).cast("long")).alias("num_downstream"),
+    )
+
+
 # ----------------------------------------------------------------- jobs
 
 
@@ -114,6 +158,11 @@ def failed_run_impact_query(spark: SparkSession, root: str) -> DataFrame:
     return failed_run_impact(run_history(read_table(spark, root, "run_events")), catalog, *_lineage(spark, root))
 
 
+def schema_change_impact_query(spark: SparkSession, root: str) -> DataFrame:
+    """The history of schema changes, with how much hangs on each."""
+    return schema_change_impact(read_table(spark, root, "catalog_changes"), *_lineage(spark, root))
+
+
 def stale_datasets_query(spark: SparkSession, root: str) -> DataFrame:
     """What to rebuild because its inputs have moved on."""
     return stale_datasets(run_history(read_table(spark, root, "run_events")), *_lineage(spark, root))

@@ -2,11 +2,15 @@
 
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
+from decimal import Decimal
 
 import pytest
 
 from lakewarden.functions import utc_day
-from lakewarden.plans.history import TRACKED_SALES_COLUMNS, customer_periods, customers_history_query, sales_changes, silver_sales_changes_query
+from lakewarden.plans.history import (
+    TRACKED_SALES_COLUMNS, customer_periods, customers_history_query, gold_sales_restatements_query, sales_changes, sales_restatements,
+    silver_sales_changes_query,
+)
 from lakewarden.plans.merges import customers_current_full
 from lakewarden.plans.refine import silver_sales
 
@@ -65,6 +69,49 @@ def test_changes_equal_daily_rebuilds(spark):
     assert sorted(map(tuple, sales_changes(bronze).collect()), key=str) == sorted(expected, key=str)
 
 
+def test_restatements_equal_daily_rebuilds(spark):
+    day = lambda n: START + timedelta(days=n)
+    sale = lambda key, amount, date, region, n: (key, "7", "p", "1", amount, date, region, f"file-{n}", day(n), "x")
+    rows = [
+        sale(1, 5.0, "d1", "North", 0), sale(2, 2.5, "d1", "North", 0), sale(3, 1.0, "d1", None, 0),
+        sale(4, 4.0, "d1", " North ", 1), sale(1, 6.25, "d1", "North", 1),  # late and corrected
+        sale(2, 2.5, "d2", "North", 2), sale(3, None, "d1", None, 2),  # moved, withdrawn
+        sale(1, 4.0, "d1", "North", 3), sale(4, 6.25, "d1", "North", 3),  # the total stays
+        sale(3, 9.0, "d1", None, 4), sale(None, 3.0, "d2", "North", 4), sale(None, 3.0, "d2", "North", 5),
+    ]
+    bronze = spark.createDataFrame(rows, SALES)
+    expected, before = set(), {}
+    for n in range(6):
+        now = {key: (row[5], row[4], row[3]) for key, row in silver_rows(bronze.filter(utc_day("landed_at") <= day(n).date())).items()}
+        for group in {row[:2] for row in before.values()}:
+            old = {key: row[2] for key, row in before.items() if row[:2] == group}
+            new = {key: row[2] for key, row in now.items() if row[:2] == group}
+            if (sum(old.values()), len(old)) != (sum(new.values()), len(new)):
+                added, removed = (sum(a[key] for key in a.keys() - b.keys()) for a, b in ((new, old), (old, new)))
+                corrected = sum(new[key] - old[key] for key in new.keys() & old.keys())
+                expected.add((day(n).date(), *group, sum(old.values()), sum(new.values()), len(old), len(new), added, removed, corrected))
+        before = now
+    found = [tuple(row) for row in sales_restatements(bronze).collect()]
+    assert len(expected) == 4 and set(found) == expected and len(found) == len(expected)
+
+
+@pytest.mark.parametrize("table", ["odd", "sf001"])
+def test_restatements_lead_from_total_to_total(spark, request, table):
+    root = request.getfixturevalue(table)
+    groups, totals = defaultdict(list), defaultdict(Decimal)
+    for row in gold_sales_restatements_query(spark, root).collect():
+        assert row.new_amount == row.old_amount + row.added_amount - row.removed_amount + row.corrected_amount
+        groups[row.region, row.sale_date].append(row)
+    for row in silver_rows(spark.read.parquet(f"{root}/raw_sales.parquet")).values():
+        totals[row[5], row[4]] += row[3]
+    assert groups
+    for group, rows in groups.items():
+        rows.sort(key=lambda row: row.restated_on)
+        # A group without rows can start anew, which is no restatement.
+        assert all(a.new_sales == 0 or (a.new_amount, a.new_sales) == (b.old_amount, b.old_sales) for a, b in zip(rows, rows[1:]))
+        assert rows[-1].new_sales == 0 or rows[-1].new_amount == totals[group]
+
+
 @pytest.mark.parametrize("table", ["odd", "sf001"])
 def test_customer_periods_have_no_gaps(spark, request, table):
     root = request.getfixturevalue(table)

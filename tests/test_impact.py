@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewarden.plans.catalog import replay_catalog
-from lakewarden.plans.impact import failed_run_impact_query, pii_tags_downstream_job, stale_datasets_query
+from lakewarden.plans.impact import failed_run_impact_query, pii_tags_downstream_job, schema_change_impact, schema_change_impact_query, stale_datasets_query
 from lakewarden.plans.lineage import nodes_current
 from lakewarden.plans.runs import run_history
 
@@ -96,3 +96,40 @@ def test_personal_data_is_tagged_downstream(spark, root, lineage, tmp_path):
         assert later[name].tags == tags.get(name, row.tags)
         assert all(later[name][field] == row[field] for field in row.asDict() if field not in ("tags", "updated_at"))
     assert pii_tags_downstream_job(spark, root, log).count() == 0
+
+
+def test_schema_changes_follow_from_a_replay(spark, root, lineage):
+    types, after = lineage
+    schemas, expected = {}, set()
+    for row in sorted(spark.read.parquet(f"{root}/catalog_changes.parquet").collect(), key=lambda row: row.seq):
+        old = schemas.get(row.dataset_id)
+        if row.action == "register" or (old is not None and row.action == "update" and "schema" in (row.changed_fields or [])):
+            new = schemas[row.dataset_id] = row.schema or {}
+            reached = {name for name in hops_from(row.dataset_id, after) if name != row.dataset_id and types.get(name) == "dataset"}
+            for column in (old.keys() | new.keys()) if old is not None else ():
+                kind = "added" if column not in old else "removed" if column not in new else "retyped"
+                if kind != "retyped" or old[column] != new[column]:
+                    expected.add((row.seq, row.dataset_id, row.changed_at, column, kind, old.get(column), new.get(column), len(reached)))
+    found = [tuple(row) for row in schema_change_impact_query(spark, root).collect()]
+    assert set(found) == expected and len(found) == len(expected)
+
+
+def test_schema_changes_count_what_they_can_break(spark):
+    calls = [
+        (1, "a", "update", ["schema"], {"x": "int"}), (2, "a", "register", None, {"x": "int", "y": None}),
+        (3, "a", "update", ["owner"], {"z": "int"}), (4, "a", "update", ["schema"], {"y": None, "x": "long", "z": "int"}),
+        (5, "a", "register", None, None), (6, "new", "register", None, None), (7, "new", "update", ["schema"], {"k": None}),
+    ]
+    changes = spark.createDataFrame(
+        calls, "seq long, dataset_id string, action string, changed_fields array<string>, schema map<string,string>"
+    ).withColumn("changed_at", F.lit("2026-01-01").cast("timestamp"))
+    nodes = spark.createDataFrame([("a", "dataset"), ("b", "dataset"), ("job", "process"), ("c", "dataset")], "entity_id string, entity_type string")
+    edges = spark.createDataFrame(
+        [("a", "job"), ("job", "b"), ("b", "a"), ("b", "lost"), ("lost", "c"), ("new", "c"), ("new", "c")], "source_id string, target_id string"
+    )
+    found = {(row.seq, *tuple(row)[3:]) for row in schema_change_impact(changes, nodes, edges).collect()}
+    assert found == {
+        (4, "x", "retyped", "int", "long", 1), (4, "z", "added", None, "int", 1),
+        (5, "x", "removed", "long", None, 1), (5, "y", "removed", None, None, 1), (5, "z", "removed", "int", None, 1),
+        (7, "k", "added", None, None, 1),
+    }
