@@ -215,15 +215,17 @@ def reference_check(
 ) -> DataFrame:
     """Child rows whose non-NULL key matches no parent key (repeated child rows count each time).
 
-    Parent keys are reduced to distinct values first, so the join never
-    multiplies child rows; Spark broadcasts them only if their measured size
-    is under the broadcast threshold.
+    Both sides are reduced to one row per key first: a key that most child rows
+    share weighs no more in the join than any other. Spark broadcasts the
+    parents only if their measured size is under the broadcast threshold.
     """
     keys = parents.select(F.col(parent_key).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
-    joined = child.select(F.col(child_key).alias("_ck")).join(keys, F.col("_ck") == F.col("_pk"), "left")
-    summary = joined.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        _count_if(F.col("_ck").isNotNull() & F.col("_pk").isNull()).alias("violations"),
+    used = child.groupBy(F.col(child_key).alias("_ck")).agg(F.count(F.lit(1)).alias("_rows"))
+    unmatched = F.col("_ck").isNotNull() & F.col("_pk").isNull()
+    none = F.lit(0).cast("long")
+    summary = used.join(keys, F.col("_ck") == F.col("_pk"), "left").agg(
+        F.coalesce(F.sum("_rows"), none).alias("total_records"),
+        F.coalesce(F.sum(F.when(unmatched, F.col("_rows"))), none).alias("violations"),
     )
     return summary.select(
         F.lit(dataset_name).alias("dataset_name"),
