@@ -2,11 +2,14 @@
 
 A column profile is one aggregation over the whole table with a few
 aggregates per column, reshaped into one row per column by ``inline``. The
-table is scanned once, however wide it is.
+table is scanned once, however wide it is. Only exact distinct counts read it
+column by column.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,26 +65,37 @@ def _comparable(c: str, dtype: T.DataType) -> Column:
     return col
 
 
+def _distinct_exact(df: DataFrame, field: T.StructField) -> DataFrame:
+    """The number of distinct values of one column; NULL is one of them."""
+    values = df.select(_comparable(field.name, field.dataType).alias("value")).distinct()
+    return values.agg(F.count(F.lit(1)).alias("distinct_count")).select(
+        F.lit(field.name).alias("column_name"), "distinct_count", F.lit(False).alias("is_approx")
+    )
+
+
 def profile_distinct(df: DataFrame, approx: bool = False, log_size: int = 14) -> DataFrame:
     """Per column: the number of distinct values, NULL counting as one more if present.
 
-    Exact by default. ``approx=True`` keeps one sketch of ``2 ** log_size``
-    buckets per column and task, merged map-side, so it stays cheap on tables
-    of any size; columns with few values are counted nearly exactly by it.
+    Exact by default: every column is read and counted by itself, so that a
+    task holds the values of one column, not those of all. ``approx=True`` keeps
+    one sketch of ``2 ** log_size`` buckets per column and task, merged map-side,
+    so it stays cheap on tables of any size; columns with few values are counted
+    nearly exactly by it.
     """
+    if not approx:
+        return reduce(DataFrame.unionByName, [_distinct_exact(df, f) for f in df.schema.fields])
     aggs = []
     for i, f in enumerate(df.schema.fields):
         value = _comparable(f.name, f.dataType)
         hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        counted = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, log_size)), F.lit(0)) if approx else F.count_distinct(value)
-        aggs.append(counted.alias(f"_d{i}"))
+        aggs.append(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, log_size)), F.lit(0)).alias(f"_d{i}"))
         aggs.append(F.max(F.col(f"`{f.name}`").isNull().cast("int")).alias(f"_z{i}"))
     summary = df.agg(*aggs)
     rows = [
         F.struct(
             F.lit(f.name).alias("column_name"),
             (F.col(f"_d{i}") + F.coalesce(F.col(f"_z{i}"), F.lit(0))).cast("bigint").alias("distinct_count"),
-            F.lit(approx).alias("is_approx"),
+            F.lit(True).alias("is_approx"),
         )
         for i, f in enumerate(df.schema.fields)
     ]

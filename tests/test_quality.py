@@ -93,6 +93,13 @@ def test_profile_distinct_counts_nan_once_and_zero_signs_together(spark):
     assert profile_distinct(df).first().distinct_count == 3
 
 
+def test_profile_distinct_never_gathers_rows_of_all_columns(spark):
+    df = spark.createDataFrame([(1, "a", None), (2, "a", None), (2, None, None)], "a int, b string, `c.d` double")
+    counted = profile_distinct(df)
+    assert [tuple(r) for r in counted.collect()] == [("a", 2, False), ("b", 2, False), ("c.d", 1, False)]
+    assert "Expand" not in counted._jdf.queryExecution().toString()
+
+
 def test_volume_drift(spark):
     counts = spark.createDataFrame(
         [(date(2026, 1, 1), 100), (date(2026, 1, 8), 120), (date(2026, 1, 2), 100), (date(2026, 1, 9), 121),
