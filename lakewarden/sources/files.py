@@ -57,8 +57,10 @@ ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 EMPTY_MARK = "\u0000empty\u0000"
 
 # How delivered CSV files are written: header, RFC 4180 quoting with doubled
-# quotes, values kept with their spaces, NULL as an empty field.
+# quotes, values kept with their spaces, NULL as an empty field. Text is
+# compressed, as it takes several times the space of the tables made from it.
 CSV_WRITE_OPTIONS = {
+    "compression": "gzip",
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -75,7 +77,7 @@ CSV_READ_OPTIONS = {
     "emptyValue": EMPTY_MARK,
     "mode": "FAILFAST",
 }
-JSON_WRITE_OPTIONS = {"timestampFormat": ISO_TIMESTAMP}
+JSON_WRITE_OPTIONS = {"compression": "gzip", "timestampFormat": ISO_TIMESTAMP}
 CORRUPT_COLUMN = "_corrupt_record"
 
 INGESTION_COLUMNS = ["_ingestion_time", "_source_name", "_ingestion_layer", "_ingestion_id"]
