@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from lakewarden.operators import graph
 from lakewarden.plans import lineage
 
 NODE_SCHEMA = (
@@ -206,6 +207,34 @@ def brute_cycles(edges):
     return out
 
 
+def many_pairs(spark, count=30_000):
+    """A chain a, b, c, d beside so many other edges that the steps are too large to send to every task each round."""
+    names = F.concat(F.lit("x"), F.col("id"))
+    chain = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d")], "source_id string, target_id string")
+    edges = chain.union(spark.range(count).select(names, F.concat(F.lit("y"), F.col("id"))))
+    nodes = edges.select(F.explode(F.array("source_id", "target_id")).alias("entity_id")).distinct()
+    assets = F.when(F.col("entity_id") == "d", "sink").when(F.col("entity_id") == "b", "stage")
+    nodes = nodes.select(
+        F.lit(1).alias("seq"), F.lit("default").alias("graph_name"), "entity_id", F.lit("dataset").alias("entity_type"),
+        F.upper("entity_id").alias("name"), assets.alias("asset_type"), F.lit(None).alias("properties"), F.lit(None).alias("created_at"),
+    )
+    return nodes, edges.withColumns({"graph_name": F.lit("default"), "relationship_type": F.lit("derived")})
+
+
+@pytest.fixture
+def no_broadcast(monkeypatch):
+    def refuse(table):
+        raise AssertionError("the walk broadcasts its steps in every round")
+
+    monkeypatch.setattr(graph.F, "broadcast", refuse)
+
+
+def test_impact_over_many_edges_keeps_steps_off_the_driver(spark, no_broadcast):
+    found = lineage.impact(*many_pairs(spark)).select("direction", "entity_id", "hops")
+    assert spark_rows(found) == Counter([("upstream", "a", 1), ("downstream", "c", 1), ("downstream", "d", 2)])
+
+
+
 @pytest.mark.parametrize("root_name", ["odd", "sf001", "sf01"])
 def test_components_and_cycles_match_brute_force(spark, request, root_name):
     root = request.getfixturevalue(root_name)
