@@ -234,6 +234,11 @@ def test_impact_over_many_edges_keeps_steps_off_the_driver(spark, no_broadcast):
     assert spark_rows(found) == Counter([("upstream", "a", 1), ("downstream", "c", 1), ("downstream", "d", 2)])
 
 
+def test_upstream_over_many_edges_keeps_steps_off_the_driver(spark, no_broadcast):
+    found = lineage.walk_from_assets(*many_pairs(spark), "sink", "upstream", -1).select("entity_id", "hops")
+    assert spark_rows(found) == Counter([("c", 1), ("b", 2), ("a", 3)])
+
+
 
 @pytest.mark.parametrize("root_name", ["odd", "sf001", "sf01"])
 def test_components_and_cycles_match_brute_force(spark, request, root_name):
