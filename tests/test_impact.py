@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewarden.plans.catalog import replay_catalog
-from lakewarden.plans.impact import failed_run_impact_query, pii_tags_downstream_job, schema_change_impact, schema_change_impact_query, stale_datasets_query
+from lakewarden.plans.impact import failed_run_impact, failed_run_impact_query, pii_tags_downstream_job, schema_change_impact, schema_change_impact_query, stale_datasets_query
 from lakewarden.plans.lineage import nodes_current
 from lakewarden.plans.runs import run_history
+from tests.test_lineage import many_pairs, no_broadcast
 
 
 @pytest.fixture(params=["odd", "sf001"])
@@ -56,6 +57,16 @@ def test_failed_runs_name_every_dataset_downstream(spark, root, lineage):
     assert expected and Counter(map(tuple, failed_run_impact_query(spark, root).collect())) == expected
 
 
+def test_failed_runs_over_many_edges_keep_steps_off_the_driver(spark, no_broadcast):
+    runs = spark.createDataFrame(
+        [("r1", "load", "failure", None, "b")], "execution_id string, pipeline_name string, status string, end_time timestamp, target string"
+    )
+    owners = spark.createDataFrame([("c", "sales")], "dataset_id string, owner string")
+    found = failed_run_impact(runs, owners, *many_pairs(spark)).select("dataset_id", "hops", "owner")
+    assert Counter(map(tuple, found.collect())) == Counter([("b", 0, None), ("c", 1, "sales"), ("d", 2, None)])
+
+
+
 def test_stale_datasets_have_newer_inputs(spark, root, lineage):
     types, after = lineage
     written = {}
