@@ -1,11 +1,14 @@
 """Which tokens of two tokenizers stand for the same stretch of text.
 
 Every text is tokenised whole by a byte-level BPE vocabulary (A) and by a
-SentencePiece model (B). Most places where both begin a token with a space are
-shared; each one, checked by its byte offset, ends one window and begins the
-next. Windows are mostly single words, so few distinct ones make up a corpus:
-the alignment inside a window is worked out once and remembered by the token
-ids of both sides.
+SentencePiece model (B), and cut into windows at places where both begin a token
+with a space. Few distinct windows make up a corpus, so the alignment inside a
+window is worked out once and remembered.
+
+Under most vocabularies the tokens of a text are those of its words, each with
+the space before it. Its words are then its windows, and are looked up as they
+are. Other texts are encoded whole, and their windows are found by byte offsets
+and remembered by the token ids of both sides.
 
 Inside a window, byte offsets at which tokens of both sides end cut it into
 groups. A link is a token of A and one of B in the same group.
@@ -19,7 +22,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +36,12 @@ from lakewarden.llm.text import encoder, slices
 from lakewarden.session import read_table
 
 SPACE = "▁"  # stands for a space in SentencePiece models
+# Texts with one of these are not the sum of their words. Rarer white space shows in the words themselves.
+NOT_WORDS = (SPACE, "  ", " \n", "\n ")
 
 # A link is the id of A times 2**20 plus the id of B; larger vocabularies are refused.
 ID_BITS = 20
-REMEMBERED = 250_000  # windows, and words of each side, that a worker remembers before it starts over: about 200 MB
+REMEMBERED = 250_000  # windows that a worker remembers before it starts over: about 200 MB
 OF_B = np.uint32(1 << 31)  # marks the ids of B where those of both sides stand together
 LARGE_GROUP = 4096  # possible links in a group from which on its tokens are counted first
 FREQUENT_LINKS = 1 << 18  # links whose counts are broadcast: 4 MB
@@ -86,43 +91,49 @@ class Side:
         self.sizes = np.array([len(token) for token in tokens], "int64")
         self.spaced = np.array([token.startswith(b" ") for token in tokens])
 
+    def spell(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
 
 class Windows(dict):
-    """Alignments by the token ids of both sides; values are places in the lists below."""
+    """Places of alignments in the lists below, by the token ids of both sides; those of single words are in ``words``."""
 
     def __init__(self, a: Side, b: Side):
         super().__init__()
         self.a, self.b = a, b
         # How a token is written: followed by another one of its side, or last of its side in a group.
         self.written = [f"{i}{end}" for side, last in ((a, "|"), (b, ";")) for i in range(len(side.tokens)) for end in (",", last)]
+        self.words: dict[str, int] = {}
         self.forget()
 
     def forget(self) -> None:
         self.clear()
-        self.texts: list[bytes | None] = []  # None if the sides spell different bytes
+        self.words.clear()
         self.groups: list[str] = []
-        self.n_groups = array("q")
+        self.n_a, self.n_b, self.n_groups = array("q"), array("q"), array("q")
         self.first = array("q", [0])  # place of a window's first link
         self.links, self.times = array("q"), array("q")
 
-    def learn(self, keys: list[bytes]) -> None:
-        """Align new windows, all in one go; both sides of a window have the same number of bytes."""
-        begin = len(self.texts)
-        self.update(zip(keys, range(begin, begin + len(keys))))
+    def learn_ids(self, keys: list[bytes]) -> None:
+        """Align windows that are given by their token ids, those of B marked and behind those of A."""
+        begin = len(self.groups)
         ids, until = np.frombuffer(b"".join(keys), "<u4"), np.cumsum([len(key) // 4 for key in keys])
         of_b = ids >= OF_B
-        a, b = ids[~of_b], ids[of_b] - OF_B
-        ends_a, ends_b = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
         until_b = np.cumsum(of_b)[until - 1]
-        until_a = until - until_b
+        self.learn(ids[~of_b], ids[of_b] - OF_B, until - until_b, until_b)
+        self.update(zip(keys, range(begin, len(self.groups))))
 
-        text, other = (b"".join(map(side.tokens.__getitem__, ids.tolist())) for side, ids in ((self.a, a), (self.b, b)))
-        bounds = [0, *ends_a[until_a - 1].tolist()]
-        same = text == other
-        self.texts += [text[i:j] if same or text[i:j] == other[i:j] else None for i, j in pairwise(bounds)]
+    def learn(self, a: np.ndarray, b: np.ndarray, until_a: np.ndarray, until_b: np.ndarray) -> None:
+        """Align new windows, all in one go: ids of both sides, and where each window ends in them.
+
+        Both sides of a window spell the same bytes.
+        """
+        ends_a, ends_b = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
+        self.n_a.frombytes(np.diff(until_a, prepend=0).tobytes())
+        self.n_b.frombytes(np.diff(until_b, prepend=0).tobytes())
 
         # A token closes a group if one of the other side ends with it.
-        shared = np.zeros(len(text) + 1, bool)
+        shared = np.zeros(ends_a[-1] + 1, bool)
         shared[ends_b] = True
         closes_a = shared[ends_a]
         shared[:] = False
@@ -137,7 +148,7 @@ class Windows(dict):
         order[np.arange(len(a)) + starts_b[group_a]] = 2 * a.astype("int64") + closes_a
         order[np.arange(len(b)) + stops_a[group_b]] = 2 * (len(self.a.tokens) + b.astype("int64")) + closes_b
         words = list(map(self.written.__getitem__, order.tolist()))
-        self.groups += ["".join(words[i:j]) for i, j in pairwise([0, *until.tolist()])]
+        self.groups += ["".join(words[i:j]) for i, j in pairwise([0, *(until_a + until_b).tolist()])]
         ends = group_a[until_a - 1] + 1
         self.n_groups.frombytes(np.diff(ends, prepend=0).tobytes())
 
@@ -198,11 +209,10 @@ class Aligner:
     """Aligns texts under one pair of vocabularies."""
 
     def __init__(self, tokenizer: str, pieces: str):
-        self.encoder_a = encoder(tokenizer)
-        encode_b = PieceEncoder(pieces)
-        self.encode_b = encode_b.encode
-        self.a, self.b = Side(byte_level_tokens(tokenizer)), Side(piece_tokens(encode_b.model))
+        self.encoder_a, self.encoder_b = encoder(tokenizer), PieceEncoder(pieces)
+        self.a, self.b = Side(byte_level_tokens(tokenizer)), Side(piece_tokens(self.encoder_b.model))
         self.windows = Windows(self.a, self.b)
+        self.composes = self.encoder_a.composes and self.encoder_b.composes
 
     def align(self, texts: list[str]) -> list[tuple | None]:
         """For each text: n_a, n_b, n_groups, n_links, groups, links, times; None if the tokens don't spell it."""
@@ -210,31 +220,68 @@ class Aligner:
         collects = gc.isenabled()
         gc.disable()
         try:
-            return self._fitting(texts)
+            return self._align(texts)
         finally:
             if collects:
                 gc.enable()
 
-    def _fitting(self, texts: list[str]) -> list[tuple | None]:
+    def _align(self, texts: list[str]) -> list[tuple | None]:
+        windows = self.windows
+        if max(len(windows.groups), len(windows.words)) > REMEMBERED or len(windows.links) > 8 * REMEMBERED:
+            windows.forget()
+        found = self._by_words(texts) if self.composes else [None] * len(texts)
+        rest = [i for i, places in enumerate(found) if places is None and texts[i]]
+        if rest:
+            for i, places in zip(rest, self._by_offsets([texts[i] for i in rest])):
+                found[i] = places
+        summed = self._summed([places for places in found if places])
+        return [next(summed) if places else None for places in found]
+
+    def _by_words(self, texts: list[str]) -> list[list[int] | None]:
+        """Places of the windows of each text, one for each word; None if a text isn't the sum of its words."""
+        split = [[""] if any(map(text.__contains__, NOT_WORDS)) else text.split(" ") for text in texts]
+        known = self.windows.words
+        new = [word for word in set().union(*split) if word not in known]
+        known.update(dict.fromkeys(new, -1))
+        # A word that touches other white space has no tokens of its own.
+        self._learn_words([word for word in new if word.isalpha() or word and not (word[0].isspace() or word[-1].isspace())])
+        found = [list(map(known.__getitem__, words)) for words in split]
+        return [None if -1 in places else places for places in found]
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Align words, each with the space before it; those that one of the sides doesn't spell are left out."""
+        if not words:
+            return
+        ids_a, ids_b = self.encoder_a.words(words), self.encoder_b.model.encode(words, num_threads=1)
+        a, b = np.frombuffer(b"".join(ids_a), "<u4"), np.fromiter(chain.from_iterable(ids_b), "<u4")
+        spelled = " ".join(["", *words]).encode()
+        if self.a.spell(a) == spelled == self.b.spell(b):
+            begin = len(self.windows.groups)
+            self.windows.learn(a, b, np.cumsum(list(map(len, ids_a))) // 4, np.cumsum(list(map(len, ids_b))))
+            self.windows.words.update(zip(words, range(begin, begin + len(words))))
+            return
+        self._learn_words([
+            word for word, a, b in zip(words, ids_a, ids_b)
+            if self.a.spell(np.frombuffer(a, "<u4")) == f" {word}".encode() == self.b.spell(np.array(b, "<u4"))
+        ])
+
+    def _by_offsets(self, texts: list[str]) -> list[list[int] | None]:
+        """Places of the windows of each text, which is encoded whole; None if one of the sides doesn't spell it."""
         if len(self.encoder_a.pieces) > REMEMBERED:
             self.encoder_a.pieces.clear()
         raw = [f" {text}".encode() for text in texts]
         a = [np.frombuffer(ids, "<u4") for ids in self.encoder_a.encode([f" {text}" for text in texts])]
-        b = [np.frombuffer(ids, "<u4") for ids in self.encode_b(texts)]
-        # Windows need sides of the same length.
-        fits = [
-            i for i, text in enumerate(texts) if text and self.a.sizes[a[i]].sum() == len(raw[i]) == self.b.sizes[b[i]].sum()
-        ]
-        out: list[tuple | None] = [None] * len(texts)
+        b = [np.frombuffer(ids, "<u4") for ids in self.encoder_b.encode(texts)]
+        fits = [i for i, text in enumerate(raw) if self.a.spell(a[i]) == text == self.b.spell(b[i])]
+        out: list[list[int] | None] = [None] * len(texts)
         if fits:
-            for i, found in zip(fits, self._align([raw[i] for i in fits], [a[i] for i in fits], [b[i] for i in fits])):
-                out[i] = found
+            for i, places in zip(fits, self._cut([a[i] for i in fits], [b[i] for i in fits])):
+                out[i] = places
         return out
 
-    def _align(self, raw: list[bytes], a: list[np.ndarray], b: list[np.ndarray]) -> Iterator[tuple | None]:
+    def _cut(self, a: list[np.ndarray], b: list[np.ndarray]) -> Iterator[list[int]]:
+        """Cut texts into windows, given their token ids on both sides, and find the places of these."""
         windows = self.windows
-        if len(windows) > REMEMBERED or len(windows.links) > 8 * REMEMBERED:
-            windows.forget()
         n_a, n_b = [len(ids) for ids in a], [len(ids) for ids in b]
         a, b = np.concatenate(a), np.concatenate(b)
 
@@ -245,7 +292,7 @@ class Aligner:
             return np.cumsum(sizes) - sizes, may
 
         (at_a, may_a), (at_b, may_b) = opening(self.a, a, n_a), opening(self.b, b, n_b)
-        shared = np.zeros(sum(map(len, raw)), bool)
+        shared = np.zeros(at_a[-1] + self.a.sizes[a[-1]], bool)
         shared[at_b[may_b]] = True
         cuts_a = np.flatnonzero(shared[at_a] & may_a)
         shared[:] = False
@@ -259,20 +306,27 @@ class Aligner:
         both[np.arange(len(b)) + np.repeat(until_a, until_b - cuts_b)] = b | OF_B
         ids = both.tobytes()
         keys = [ids[i:j] for i, j in pairwise([0, *(4 * (until_a + until_b)).tolist()])]
-        found = list(map(windows.get, keys))
-        new = {key for key, place in zip(keys, found) if place is None}
+        new = set(keys).difference(windows)
         if new:
-            windows.learn(list(new))
-            found = [windows[key] if place is None else place for key, place in zip(keys, found)]
-
-        # Windows of a text lie between these places; a text's first token always begins one.
+            windows.learn_ids(list(new))
+        found = list(map(windows.__getitem__, keys))
+        # A text's first token always begins a window.
         stops = np.append(np.searchsorted(cuts_a, np.cumsum([0, *n_a[:-1]])), len(found))
-        places = np.array(found)
+        return (found[i:j] for i, j in pairwise(stops.tolist()))
+
+    def _summed(self, texts: list[list[int]]) -> Iterator[tuple]:
+        """Put texts together from their windows."""
+        if not texts:
+            return
+        windows = self.windows
+        sizes = list(map(len, texts))
+        places = np.fromiter(chain.from_iterable(texts), "int64", sum(sizes))
+        starts = np.cumsum([0, *sizes[:-1]])
         first = np.frombuffer(windows.first, "int64")
         counts = first[places + 1] - first[places]
         total = np.cumsum(counts)
         at = np.repeat(first[places] - total + counts, counts) + np.arange(total[-1])
-        text_of = np.repeat(np.repeat(np.arange(len(raw)), np.diff(stops)), counts)
+        text_of = np.repeat(np.repeat(np.arange(len(texts)), sizes), counts)
         # At most 2**23 texts come at a time, so text and link fit into 63 bits.
         keyed = text_of << 2 * ID_BITS | np.frombuffer(windows.links, "int64")[at]
         order = np.argsort(keyed)
@@ -280,18 +334,13 @@ class Aligner:
         begins = np.flatnonzero(np.append(True, keyed[1:] != keyed[:-1]))
         times = np.add.reduceat(np.frombuffer(windows.times, "int64")[at][order], begins)
         links = keyed[begins] & (1 << 2 * ID_BITS) - 1
-        bounds = np.searchsorted(keyed[begins] >> 2 * ID_BITS, np.arange(len(raw) + 1)).tolist()
-        n_groups = np.add.reduceat(np.frombuffer(windows.n_groups, "int64")[places], stops[:-1]).tolist()
+        bounds = np.searchsorted(keyed[begins] >> 2 * ID_BITS, np.arange(len(texts) + 1)).tolist()
+        n_a, n_b, n_groups = (
+            np.add.reduceat(np.frombuffer(numbers, "int64")[places], starts).tolist() for numbers in (windows.n_a, windows.n_b, windows.n_groups)
+        )
         n_links = np.add.reduceat(times, bounds[:-1]).tolist()
-
-        for i, (lo, hi) in enumerate(pairwise(stops.tolist())):
-            mine = found[lo:hi]
-            texts = list(map(windows.texts.__getitem__, mine))
-            if None in texts or b"".join(texts) != raw[i]:
-                yield None
-                continue
-            groups = "".join(map(windows.groups.__getitem__, mine))[:-1]
-            lo, hi = bounds[i], bounds[i + 1]
+        for i, (lo, hi) in enumerate(pairwise(bounds)):
+            groups = "".join(map(windows.groups.__getitem__, texts[i]))[:-1]
             yield n_a[i], n_b[i], n_groups[i], n_links[i], groups, links[lo:hi], times[lo:hi]
 
 

@@ -116,6 +116,10 @@ class Encoder:
         known = self.tokens.__getitem__
         return [b"".join(map(known, tokens)) for tokens in split]
 
+    def words(self, words: list[str]) -> list[bytes]:
+        """Token ids of words as they are behind a space, if the vocabulary composes; none may touch other white space."""
+        return self._compose(list(map(behind_space, words)))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.composes:
             return self.whole(texts)

@@ -105,3 +105,21 @@ def test_words_compose_texts(pieces):
 
 def test_no_documents(documents, vocabulary, pieces):
     assert with_support(align_documents(documents([]), vocabulary, pieces)).count() == 0
+
+
+def test_known_words_are_looked_up_without_encoding_texts(vocabulary, pieces, brute_force, monkeypatch):
+    aligner = Aligner(vocabulary, pieces)
+    aligner.align(["the thinner thoning of it."])
+    monkeypatch.setattr(aligner.encoder_a, "encode", lambda texts: pytest.fail("encoded a text of known words"))
+    text = "it. of thoning the thinner of"
+    assert aligner.align([text])[0][:5] == brute_force([text])[0][:5]
+
+
+def test_texts_with_a_word_that_one_side_does_not_spell_have_no_tokens(vocabulary, pieces, brute_force):
+    aligner = Aligner(vocabulary, pieces)
+    changed = aligner.encoder_b.model.encode("thoning")[-1]
+    aligner.b.tokens[changed] = b"?" * len(aligner.b.tokens[changed])
+    texts = ["of it", "of thoning it", "it's the text"]
+    found = aligner.align(texts)
+    assert found[1] is None
+    assert [result[:5] for result in found[::2]] == [expected[:5] for expected in brute_force(texts[::2])]
