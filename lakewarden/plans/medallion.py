@@ -81,8 +81,13 @@ class DailyRun:
         return df.filter(F.col(DAY_COLUMN) == F.lit(self.day).cast("date")).drop(DAY_COLUMN)
 
     def write_day(self, df: DataFrame, layer: str, name: str) -> int:
-        """Replace this day's partition of a layer table; returns the rows written."""
-        df, rows = counted(df.withColumn(DAY_COLUMN, F.lit(self.day).cast("date")), name)
+        """Replace this day's partition of a layer table; returns the rows written.
+
+        Rows are counted before they get their day. Above the counter, Spark no longer
+        sees that the day is constant and sorts every table by it.
+        """
+        df, rows = counted(df, name)
+        df = df.withColumn(DAY_COLUMN, F.lit(self.day).cast("date"))
         self.schemas[f"{layer}_{name}"] = {column.name: column.dataType.simpleString() for column in df.schema.fields}
         replace_partitions(df, self.table(layer, name), [DAY_COLUMN])
         n = observed_rows(rows)

@@ -5,7 +5,8 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from lakewarden.functions import timestamp_literal
-from lakewarden.plans import catalog, quality, refine
+from lakewarden.plans import catalog, medallion, quality, refine
+from lakewarden.sources.sinks import replace_partitions
 
 
 def plan_of(df):
@@ -42,3 +43,18 @@ def test_catalog_replay_is_one_aggregation(spark, sf001):
 def test_profile_is_one_scan(spark, sf001):
     plan = plan_of(quality.profile_columns_query(spark, sf001))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_a_write_of_one_day_does_not_sort_by_the_day(spark, sf001, tmp_path, monkeypatch):
+    written = []
+
+    def replace(df, *where):
+        written.append(df)
+        replace_partitions(df, *where)
+
+    monkeypatch.setattr(medallion, "replace_partitions", replace)
+    run = medallion.DailyRun(spark, f"{tmp_path}/lake", "2026-05-01", refine.DEFAULT_RUN_TIME)
+    sales = spark.read.parquet(f"{sf001}/raw_sales.parquet")
+    assert run.write_day(sales, "bronze", "sales") == sales.count() == run.read_day("bronze", "sales").count()
+    # Writers order rows by their partition columns, which costs nothing if Spark knows these to be constant.
+    assert "Sort" not in plan_of(written[0].sortWithinPartitions(medallion.DAY_COLUMN))
