joinable_columns: gather the columns of each value as bits, in one grouping

Symptom: Tasks held every value of every column, then listed the columns of each value by sorting all values, which goes to disk on large tables.
Evidence: Over 5.3 million rows the plan had 13 exchanges and two list aggregations, shuffled 174 MB, and a task held up to 151 MB. Values crossed the network twice: once with the names of their column, once with their list of columns.
Fix: Columns are numbered, and one grouping by value sets a bit for each column that has it. The same pass counts the rows of each column, which tells whether its values are unique.
Effect: at 1 GB of input CPU 1048 -> 803 s, shuffle 1.66 -> 0.96 GB, spill 1.06 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 40 -> 48 s, peak JVM execution memory of a task 918 -> 537 MB; at 6 GB of input CPU 5130 -> 3525 s, shuffle 8.76 -> 5.90 GB, spill 8.79 -> 0.00 GB, read 3.91 -> 3.91 GB, longest task 45 -> 47 s, peak JVM execution memory of a task 1040 -> 805 MB; with hot keys, at 1 GB of input CPU 1088 -> 810 s, shuffle 1.66 -> 0.95 GB, spill 1.01 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 45 -> 39 s, peak JVM execution memory of a task 1577 -> 537 MB.

@@ -2,11 +2,13 @@
 
 Values are never compared pair by pair. Every distinct value is reduced to the
 set of columns that hold it, and equal sets are counted; there are few of them,
-however large the tables.
+however large the tables. A set is gathered as bits of a few bigints, so that a
+task holds little for each value and needn't sort them.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,17 +21,53 @@ from lakewarden.plans.privacy import SCANNED_TABLES
 from lakewarden.session import read_table
 
 
-def column_values(df: DataFrame, dataset_name: str) -> DataFrame:
-    """The distinct values of all text and bigint columns as text: ``held`` (dataset, column), value and its number of rows.
+# Columns in one bigint of a set of columns: its bits without the sign.
+SET_BITS = 63
 
+
+def value_columns(df: DataFrame) -> list[str]:
+    """The columns whose values can join: text and bigint."""
+    return [field.name for field in df.schema.fields if isinstance(field.dataType, (T.StringType, T.LongType))]
+
+
+def column_values(df: DataFrame, first: int = 0) -> DataFrame:
+    """The values of all text and bigint columns as text, with repeats: ``held`` and value.
+
+    ``held`` is the place of the column among :func:`value_columns`, counted from ``first``.
     Outer spaces don't count, and NULL and empty texts are no values.
     """
-    names = [field.name for field in df.schema.fields if isinstance(field.dataType, (T.StringType, T.LongType))]
-    cell = lambda name: F.struct(
-        F.struct(F.lit(dataset_name).alias("dataset"), F.lit(name).alias("column")).alias("held"),
-        trim_spaces(F.col(f"`{name}`").cast("string")).alias("value"),
+    cells = [
+        F.struct(F.lit(place).alias("held"), trim_spaces(F.col(f"`{name}`").cast("string")).alias("value"))
+        for place, name in enumerate(value_columns(df), first)
+    ]
+    return df.select(F.inline(F.array(*cells))).filter("value <> ''")
+
+
+def column_sets(values: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Which columns hold the same values: ``holders`` (dataset, column) and ``n``, the number of values that just these hold.
+
+    One more row for each column has it alone in ``holders``, and in ``num_rows`` the
+    number of its rows with a value.
+    """
+    words = {f"word_{i}": i for i in range(math.ceil(len(columns) / SET_BITS))}
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("held") % SET_BITS)
+    in_word = lambda i: F.col("held").between(i * SET_BITS, (i + 1) * SET_BITS - 1)
+    gathered = [F.bit_or(F.when(in_word(i), bit).otherwise(F.lit(0).cast("long"))).alias(word) for word, i in words.items()]
+    # One pass groups the rows by value, and again by column.
+    groups = values.groupingSets([["value"], ["held"]], "value", "held").agg(
+        (F.grouping("value") == 1).alias("by_column"), F.count(F.lit(1)).alias("rows"), *gathered
+    )
+    sets = groups.groupBy("by_column", *words).agg(F.count(F.lit(1)).alias("values"), F.max("rows").alias("rows"))
+    in_set = lambda place: F.col(f"word_{place // SET_BITS}").bitwiseAND(F.lit(1 << place % SET_BITS)) != 0
+    holders = [
+        F.when(in_set(place), F.struct(F.lit(dataset).alias("dataset"), F.lit(column).alias("column")))
+        for place, (dataset, column) in enumerate(columns)
+    ]
+    return sets.select(
+        F.array_compact(F.array(*holders)).alias("holders"),
+        F.when(~F.col("by_column"), F.col("values")).alias("n"),
+        F.when(F.col("by_column"), F.col("rows")).alias("num_rows"),
     )
-    return df.select(F.inline(F.array(*map(cell, names)))).filter("value <> ''").groupBy("held", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def joinable_columns(tables: dict[str, DataFrame]) -> DataFrame:
@@ -40,18 +78,18 @@ def joinable_columns(tables: dict[str, DataFrame]) -> DataFrame:
     shared_pct, and other_unique: whether the other column has no value twice,
     so that a join to it keeps the number of rows.
     """
-    values = reduce(DataFrame.unionByName, [column_values(df, name) for name, df in tables.items()])
-    # A value has one entry for each column that holds it.
-    holder = F.struct("held.*", (F.col("rows") > 1).alias("repeats"))
-    sets = values.groupBy("value").agg(F.sort_array(F.collect_list(holder)).alias("holders")).groupBy("holders").agg(F.count(F.lit(1)).alias("n"))
-    pairs = sets.select("n", "holders", F.explode("holders").alias("a")).select("n", "a", F.explode("holders").alias("b"))
-    one, other = ["a.dataset", "a.column"], ["b.dataset", "b.column"]
-    counts = pairs.groupBy(F.struct(*one).alias("a"), F.struct(*other).alias("b")).agg(F.sum("n").alias("num_shared"), F.bool_or("b.repeats").alias("repeats"))
+    columns, values = [], []
+    for name, df in tables.items():
+        values.append(column_values(df, len(columns)))
+        columns += [(name, column) for column in value_columns(df)]
+    sets = column_sets(reduce(DataFrame.unionByName, values), columns)
+    pairs = sets.withColumn("a", F.explode("holders")).withColumn("b", F.explode("holders"))
+    counts = pairs.groupBy("a", "b").agg(F.sum("n").alias("num_shared"), F.max("num_rows").alias("num_rows"))
     # A column paired with itself shares all its values; these rows hold what is true of the column as a whole.
     itself = F.col("a") == F.col("b")
     whole = counts.withColumns({
         "num_values": F.max(F.when(itself, F.col("num_shared"))).over(Window.partitionBy("a")),
-        "other_unique": ~F.bool_or(itself & F.col("repeats")).over(Window.partitionBy("b")),
+        "other_unique": F.bool_or(itself & (F.col("num_rows") == F.col("num_shared"))).over(Window.partitionBy("b")),
     })
     return whole.filter("a.dataset <> b.dataset").select(
         F.col("a.dataset").alias("dataset_name"), F.col("a.column").alias("column_name"),

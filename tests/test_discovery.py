@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakewarden.plans.discovery import joinable_columns, joinable_columns_query
 from lakewarden.plans.privacy import SCANNED_TABLES
@@ -39,3 +40,19 @@ def test_numbers_join_texts(spark):
         ("left", "id", "right", "key", 2, 2, 100.0, True), ("right", "key", "left", "id", 4, 2, 50.0, False),
         ("left", "odd.name", "right", "key", 2, 1, 50.0, True), ("right", "key", "left", "odd.name", 4, 1, 25.0, True),
     }
+
+
+def test_many_columns_with_gaps_and_repeats(spark):
+    number = F.col("id")
+    wide = spark.range(4).select(*[F.when(number != i % 5, number % 3 + i).alias(f"c{i}") for i in range(130)])
+    texts = spark.createDataFrame([("1", None), (" 64", ""), ("64", "64"), ("131", "x"), (None, "x")], "a string, b string")
+    tables = {"wide": wide, "texts": texts, "same": texts.select("b").union(texts.select("b"))}
+    found = [tuple(row) for row in joinable_columns(tables).collect()]
+    assert set(found) == shared_values(tables) and len(found) == len(set(found))
+
+
+def test_values_are_neither_listed_nor_sorted(spark, sf001):
+    plan = joinable_columns_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # Lists of columns for each value would be gathered in sorted runs, which go to disk when values are many.
+    assert "collect_list" not in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+    assert plan.count("hashpartitioning(value") == 1
