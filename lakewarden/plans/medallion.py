@@ -44,6 +44,11 @@ EDGE_SCHEMA = (
 )
 
 
+def append_records(df: DataFrame, path: str) -> None:
+    """Append a run's few records to a metadata log, in one task and one file."""
+    write_table(df.coalesce(1), path, mode="append")
+
+
 @dataclass
 class DailyRun:
     """Paths and bookkeeping of one daily run."""
@@ -100,7 +105,7 @@ class DailyRun:
                source if kind == "start" else None, target if kind == "start" else None, status,
                processed if processed is not None else 0, 0, error)
         df = self.spark.createDataFrame([row], RUN_EVENT_SCHEMA).withColumn("event_time", timestamp_literal(self.run_time))
-        write_table(df, self.meta("run_events"), mode="append")
+        append_records(df, self.meta("run_events"))
 
     def stage(self, pipeline: str, source: str, target: str, work: Callable[[], int]) -> int:
         """Run one stage between a start and an end event; a failure is recorded and raised."""
@@ -123,10 +128,10 @@ def _lineage(run: DailyRun, pairs: list[tuple[str, str, str]]) -> None:
         for name in sorted(targets | {source for source, _, _ in pairs})
     ]
     df = run.spark.createDataFrame(nodes, NODE_SCHEMA).withColumn("created_at", timestamp_literal(run.run_time))
-    write_table(df, run.meta("lineage_nodes"), mode="append")
+    append_records(df, run.meta("lineage_nodes"))
     rows = [(run.seq(), "default", s, t, rel, None, {"run_day": run.day}) for s, t, rel in pairs]
     df = run.spark.createDataFrame(rows, EDGE_SCHEMA).withColumn("created_at", timestamp_literal(run.run_time))
-    write_table(df, run.meta("lineage_edges"), mode="append")
+    append_records(df, run.meta("lineage_edges"))
 
 
 def _register(run: DailyRun, scores: dict[str, float]) -> None:
@@ -142,7 +147,7 @@ def _register(run: DailyRun, scores: dict[str, float]) -> None:
     df = run.spark.createDataFrame(
         [tuple(r.get(f.name) for f in CHANGE_SCHEMA.fields) for r in rows], CHANGE_SCHEMA
     ).withColumn("changed_at", timestamp_literal(run.run_time))
-    write_table(df, run.meta("catalog_changes"), mode="append")
+    append_records(df, run.meta("catalog_changes"))
 
 
 def daily_run(
